@@ -1,0 +1,20 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a lookup side that may be shipped to every task. Tables under this
+# bound stay well below the default broadcast limits for narrow rows.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(side)`` when it has at most ``max_rows`` rows, else the
+    side unchanged (the planner then shuffles both sides on the key).
+
+    The check counts the side, so pass a narrow, already-reduced frame.
+    """
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side

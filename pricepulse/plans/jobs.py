@@ -223,3 +223,78 @@ def distinct_counties(spark, data_dir):
 
 def premium_ranking(spark, data_dir):
     return views.premium_ranking(marts._new_build_premium(valid(spark, data_dir), ["property_type"]))
+
+
+# Profiles, sketches, flags and display ----------------------------------------
+
+def profile_missing(spark, data_dir):
+    from pricepulse.operators import profiling
+    return profiling.profile_missing(tables.read_price_paid(spark, data_dir))
+
+
+def profile_numeric(spark, data_dir):
+    from pricepulse.operators import profiling
+    return profiling.profile_numeric(tables.read_price_paid(spark, data_dir))
+
+
+def profile_categories(spark, data_dir):
+    from pricepulse.operators import profiling
+    return profiling.profile_categories(tables.read_price_paid(spark, data_dir))
+
+
+def property_type_counts(spark, data_dir, k: int = 10):
+    from pricepulse.operators import profiling
+    return profiling.property_type_counts(tables.read_price_paid(spark, data_dir), k)
+
+
+def approx_county_quantiles(spark, data_dir):
+    from pricepulse.operators import approx
+    return approx.approx_county_quantiles(valid(spark, data_dir))
+
+
+def approx_distinct_districts(spark, data_dir):
+    from pricepulse.operators import approx
+    return approx.approx_distinct_districts(valid(spark, data_dir))
+
+
+def price_outlier_flags(spark, data_dir):
+    from pricepulse.operators import outliers
+    return outliers.price_outlier_flags(valid(spark, data_dir))
+
+
+def label_property_types(spark, data_dir):
+    from pricepulse.functions.text import label_property_type
+    kpis = marts.property_type_kpis(valid(spark, data_dir))
+    return kpis.select(
+        "property_type", label_property_type("property_type").alias("property_type_label"),
+        "sales_volume", "median_price",
+    )
+
+
+def kpi_cards(spark, data_dir):
+    """Headline figures formatted for display, from three one-row marts."""
+    from pricepulse.operators.cards import kpi_cards as cards
+    v = valid(spark, data_dir)
+    return cards(marts.kpi_overall(v), marts.new_build_premium_overall(v), marts.tenure_effect_overall(v))
+
+
+# CSV extracts and change files -------------------------------------------------
+
+def load_raw_sales(spark, data_dir):
+    """Good rows of the CSV extracts, typed and bound by header name."""
+    from pricepulse.sources import csv_extracts
+    good, _ = csv_extracts.load_raw_sales(tables.read_csv_lines(spark, data_dir))
+    return good
+
+
+def load_raw_quarantine(spark, data_dir):
+    """Lines of the CSV extracts set aside, with file, line number and reason."""
+    from pricepulse.sources import csv_extracts
+    _, bad = csv_extracts.load_raw_sales(tables.read_csv_lines(spark, data_dir))
+    return bad
+
+
+def lenient_parse_csv(spark, data_dir):
+    """Every data line of the extracts, bad prices and dates as NULL."""
+    from pricepulse.sources import csv_extracts
+    return csv_extracts.lenient_parse(tables.read_csv_lines(spark, data_dir))
