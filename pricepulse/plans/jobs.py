@@ -298,3 +298,21 @@ def lenient_parse_csv(spark, data_dir):
     """Every data line of the extracts, bad prices and dates as NULL."""
     from pricepulse.sources import csv_extracts
     return csv_extracts.lenient_parse(tables.read_csv_lines(spark, data_dir))
+
+
+def apply_monthly_updates(spark, data_dir):
+    """Current raw snapshot: bulk sales with every change file merged in."""
+    from pricepulse.sources import updates
+    return updates.apply_updates(tables.read_price_paid(spark, data_dir), tables.read_updates(spark, data_dir))
+
+
+def unknown_update_ids(spark, data_dir):
+    """Change and delete rows pointing at ids the bulk table lacks."""
+    from pricepulse.sources import updates
+    return updates.unknown_id_updates(tables.read_price_paid(spark, data_dir), tables.read_updates(spark, data_dir))
+
+
+def current_monthly_kpis(spark, data_dir):
+    """Monthly volume, revenue and prices over the merged snapshot."""
+    snapshot = apply_monthly_updates(spark, data_dir)
+    return marts.monthly_kpis(staging.valid_sales(staging.standardize(snapshot)))

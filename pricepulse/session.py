@@ -1,8 +1,10 @@
 """Session helpers: a local session for command-line use and tests, and the
-shared working folder taken from the session's checkpoint setting."""
+shared working folders taken from the session's own settings."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -23,33 +25,50 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "price
     )
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the cluster names, if any.
 
-    Iterative jobs (boosting, k-means restarts, streaming progress, model
-    stores) put their durable state here. The setting is read from the
-    session: ``SparkContext.setCheckpointDir`` first, then the
-    ``spark.checkpoint.dir`` configuration. There is no fallback, because a
-    machine-local folder would not survive the loss of an executor.
+    Read from the ``spark.checkpoint.dir`` setting, or from the folder given
+    to ``SparkContext.setCheckpointDir`` (which appends an application id).
     """
     sc = spark.sparkContext
     found = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if found:
+        return found.rstrip("/")
     rdd_dir = sc.getCheckpointDir()
-    if found and not rdd_dir:
-        # DataFrame.checkpoint() and MLlib's checkpointInterval use this one.
-        sc.setCheckpointDir(found)
-    elif rdd_dir and not found:
-        # setCheckpointDir(d) stores d/<application uuid>; durable state that
-        # must outlive this application goes beside it, under d.
-        found = rdd_dir.rstrip("/").rsplit("/", 1)[0]
-    if not found:
-        raise RuntimeError(
-            "No checkpoint folder is configured: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
-    return found.rstrip("/")
+    if rdd_dir:
+        return rdd_dir.rstrip("/").rsplit("/", 1)[0]
+    return None
+
+
+def work_root(spark: SparkSession) -> str:
+    """Folder for durable job state: stored datasets, saved models, stream
+    progress. The checkpoint folder when one is configured, else a folder
+    inside the session's warehouse location; both are cluster settings."""
+    root = checkpoint_root(spark)
+    if root:
+        return f"{root}/pricepulse"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{warehouse.rstrip('/')}/_pricepulse"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure RDD checkpointing (used by iterative MLlib fits and
+    ``DataFrame.checkpoint``) has a folder; keeps one that is already set."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    target = checkpoint_root(spark) or f"{work_root(spark)}/checkpoints"
+    sc.setCheckpointDir(target)
+    return sc.getCheckpointDir() or target
 
 
 def state_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the checkpoint folder for durable job state."""
-    return "/".join([checkpoint_root(spark), "pricepulse", *parts])
+    """A path under the work folder."""
+    return "/".join([work_root(spark), *parts])
+
+
+def dataset_key(data_dir: str) -> str:
+    """Short stable key naming state derived from one data folder."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
