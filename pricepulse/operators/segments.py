@@ -229,11 +229,19 @@ def select_k(
     silhouette. With ``exact_features`` the silhouette is the exact Euclidean
     one over those columns; otherwise MLlib's linear-time silhouette on
     squared distances. Returns the table of candidates (best marked) and the
-    chosen model."""
+    chosen model (None when there are no points). Candidates that need
+    more points than there are are skipped."""
     rows = []
     models = {}
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="segment")
-    for k in candidates:
+    n_points = vectors.count()
+    schema = "k int, seed int, within_cost double, silhouette double"
+    if n_points == 0:
+        return spark.createDataFrame([], schema).withColumn("chosen", F.lit(True)), None
+    # A silhouette needs at least two segments and a point outside each;
+    # with too few points everything forms one segment.
+    usable = [k for k in candidates if 2 <= k <= n_points - 1] or [1]
+    for k in usable:
         best = None
         for r in range(restarts):
             model = fit_kmeans(vectors, k, seed + r)
@@ -242,13 +250,15 @@ def select_k(
                 best = (cost, seed + r, model)
         cost, used_seed, model = best
         labelled = model.transform(vectors)
-        if exact_features is not None:
+        if k == 1:
+            score = None
+        elif exact_features is not None:
             score = silhouette(labelled, "segment", exact_features).first()["silhouette"]
         else:
             score = evaluator.evaluate(labelled)
         rows.append((int(k), int(used_seed), float(cost), float(score) if score is not None else None))
         models[k] = model
-    table = spark.createDataFrame(rows, "k int, seed int, within_cost double, silhouette double")
+    table = spark.createDataFrame(rows, schema)
     best_k = max(rows, key=lambda r: (r[3] if r[3] is not None else float("-inf"), -r[0]))[0]
     table = table.withColumn("chosen", F.col("k") == F.lit(best_k)).orderBy("k")
     return table, models[best_k]

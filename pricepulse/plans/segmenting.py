@@ -84,8 +84,7 @@ def segment_sample(spark, data_dir, n: int = 20_000, seed: int = 42):
     return spark.read.parquet(path)
 
 
-def _district_selection(spark, data_dir, restarts: int = 5, min_sales: int = DISTRICT_MIN_SALES):
-    features = _features(spark, data_dir, min_sales)
+def _district_selection(spark, features: DataFrame, restarts: int = 5):
     scaled = segments.standardize(features, segments.DISTRICT_FEATURES, features.columns)
     vectors = segments.district_vectors(scaled).cache()
     table, model = segments.select_k(spark, vectors, DISTRICT_K, restarts=restarts, exact_features=Z_COLUMNS)
@@ -95,20 +94,29 @@ def _district_selection(spark, data_dir, restarts: int = 5, min_sales: int = DIS
 def select_segment_count(spark, data_dir, min_sales: int = DISTRICT_MIN_SALES):
     """Candidate district k with their best restart, silhouette and the
     chosen one marked."""
-    _, table, _ = _district_selection(spark, data_dir, min_sales=min_sales)
+    _, table, _ = _district_selection(spark, _features(spark, data_dir, min_sales))
     return table
 
 
-def district_segments(spark, data_dir, min_sales: int = DISTRICT_MIN_SALES):
-    """Districts with their k-means segment, k chosen by silhouette."""
-    vectors, table, model = _district_selection(spark, data_dir, min_sales=min_sales)
+def label_districts(spark: SparkSession, features: DataFrame) -> DataFrame:
+    """The district feature rows with their k-means segment and the k
+    chosen by silhouette."""
+    vectors, table, model = _district_selection(spark, features)
+    if model is None:
+        return features.select(
+            *features.columns, F.lit(None).cast("int").alias("district_segment"), F.lit(None).cast("int").alias("k")
+        )
     k = table.filter("chosen").first()["k"]
-    features = _features(spark, data_dir, min_sales).columns
     return model.transform(vectors).select(
-        *features, F.col("segment").cast("int").alias("district_segment"), F.lit(int(k)).alias("k")
+        *features.columns, F.col("segment").cast("int").alias("district_segment"), F.lit(int(k)).alias("k")
     )
 
 
+def district_segments(spark, data_dir, min_sales: int = DISTRICT_MIN_SALES):
+    """Districts with their k-means segment, k chosen by silhouette."""
+    return label_districts(spark, _features(spark, data_dir, min_sales))
+
+
 def transaction_segments(spark, data_dir, restarts: int = 2):
     """Every modelling row with a k-means sale segment; k chosen from
     4-10 by the linear-time silhouette."""
