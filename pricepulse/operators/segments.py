@@ -92,13 +92,15 @@ def silhouette(points: DataFrame, label: str, features: Sequence[str]) -> DataFr
     """Exact mean silhouette with Euclidean distance: one row with
     ``n_points`` and ``silhouette``.
 
-    The labelled points are checked against ``MAX_SILHOUETTE_POINTS`` and
-    broadcast; each task then scores its own share of the points against all
-    of them with NumPy, and one aggregate averages the scores.
+    The labelled points are collected once (at most ``MAX_SILHOUETTE_POINTS``
+    of them) and broadcast; each task then scores one slice of the points
+    against all of them with NumPy, and one aggregate averages the scores.
     """
     spark = points.sparkSession
     narrow = points.select(F.col(label).cast("int").alias("_lab"), *[F.col(c).cast("double") for c in features])
-    n = narrow.limit(MAX_SILHOUETTE_POINTS + 1).count()
+    # One pass over the upstream plan: at most the bound plus one row comes back.
+    local = narrow.limit(MAX_SILHOUETTE_POINTS + 1).toPandas()
+    n = len(local)
     if n > MAX_SILHOUETTE_POINTS:
         raise ValueError(
             f"more than {MAX_SILHOUETTE_POINTS} points: score a sample, or use the linear-time "
@@ -106,21 +108,22 @@ def silhouette(points: DataFrame, label: str, features: Sequence[str]) -> DataFr
         )
     if n == 0:
         return spark.createDataFrame([(0, None)], "n_points bigint, silhouette double")
-    local = narrow.toPandas()
-    shared = spark.sparkContext.broadcast(
-        (local[list(features)].to_numpy(dtype=float), local["_lab"].to_numpy(dtype=int))
-    )
+    all_points = local[list(features)].to_numpy(dtype=float)
+    all_labels = local["_lab"].to_numpy(dtype=int)
+    shared = spark.sparkContext.broadcast((all_points, all_labels))
+    slices = max(1, min(64, n // 256 + 1))
+    chunks = spark.createDataFrame(
+        [(i, int(lo), int(min(n, lo + -(-n // slices)))) for i, lo in enumerate(range(0, n, -(-n // slices)))],
+        "chunk int, lo int, hi int",
+    ).repartition(slices)
 
     def score(batches):
-        all_points, all_labels = shared.value
+        pts, labs = shared.value
         for pdf in batches:
-            if pdf.empty:
-                continue
-            chunk = pdf[list(features)].to_numpy(dtype=float)
-            s = _silhouette_scores(all_points, all_labels, chunk, pdf["_lab"].to_numpy(dtype=int))
-            yield pd.DataFrame({"s": s})
+            for lo, hi in zip(pdf["lo"], pdf["hi"]):
+                yield pd.DataFrame({"s": _silhouette_scores(pts, labs, pts[lo:hi], labs[lo:hi])})
 
-    scores = narrow.repartition(max(1, min(64, n // 256 + 1))).mapInPandas(score, "s double")
+    scores = chunks.mapInPandas(score, "s double")
     return scores.agg(F.count(F.lit(1)).cast("bigint").alias("n_points"), F.avg("s").alias("silhouette"))
 
 
