@@ -11,6 +11,7 @@ silhouette, which is linear in the rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ RULE_COLUMNS = [
 ]
 # Points above this count are not broadcast for the exact silhouette.
 MAX_SILHOUETTE_POINTS = 50_000
+# k-means fits submitted at once as concurrent Spark jobs.
+MAX_PARALLEL_FITS = 8
 
 
 def standardize(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -244,22 +247,31 @@ def select_k(
     # A silhouette needs at least two segments and a point outside each;
     # with too few points everything forms one segment.
     usable = [k for k in candidates if 2 <= k <= n_points - 1] or [1]
-    for k in usable:
-        best = None
-        for r in range(restarts):
-            model = fit_kmeans(vectors, k, seed + r)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, seed + r, model)
-        cost, used_seed, model = best
-        labelled = model.transform(vectors)
+    # The fits are independent Spark jobs; submitting them from several
+    # driver threads lets them share the cluster instead of queueing.
+    grid = [(k, seed + r) for k in usable for r in range(restarts)]
+    with ThreadPoolExecutor(max_workers=min(MAX_PARALLEL_FITS, len(grid))) as pool:
+        fitted = list(pool.map(lambda ks: (ks[0], ks[1], fit_kmeans(vectors, ks[0], ks[1])), grid))
+    best: dict[int, tuple[float, int, object]] = {}
+    for k, used_seed, model in fitted:
+        cost = model.summary.trainingCost
+        if k not in best or cost < best[k][0]:
+            best[k] = (cost, used_seed, model)
+
+    def score(k: int) -> float | None:
         if k == 1:
-            score = None
-        elif exact_features is not None:
-            score = silhouette(labelled, "segment", exact_features).first()["silhouette"]
-        else:
-            score = evaluator.evaluate(labelled)
-        rows.append((int(k), int(used_seed), float(cost), float(score) if score is not None else None))
+            return None
+        labelled = best[k][2].transform(vectors)
+        if exact_features is not None:
+            return silhouette(labelled, "segment", exact_features).first()["silhouette"]
+        return evaluator.evaluate(labelled)
+
+    with ThreadPoolExecutor(max_workers=min(MAX_PARALLEL_FITS, len(usable))) as pool:
+        scores = dict(zip(usable, pool.map(score, usable)))
+    for k in usable:
+        cost, used_seed, model = best[k]
+        value = scores[k]
+        rows.append((int(k), int(used_seed), float(cost), float(value) if value is not None else None))
         models[k] = model
     table = spark.createDataFrame(rows, schema)
     best_k = max(rows, key=lambda r: (r[3] if r[3] is not None else float("-inf"), -r[0]))[0]
