@@ -316,3 +316,8 @@ def current_monthly_kpis(spark, data_dir):
     """Monthly volume, revenue and prices over the merged snapshot."""
     snapshot = apply_monthly_updates(spark, data_dir)
     return marts.monthly_kpis(staging.valid_sales(staging.standardize(snapshot)))
+
+
+def edge_months(spark, data_dir, n: int = 12, last: bool = True):
+    """The first or last n months of the monthly market series."""
+    return views.edge_months(marts._monthly_kpis(valid(spark, data_dir)), n, last)

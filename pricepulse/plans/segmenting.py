@@ -131,3 +131,18 @@ def transaction_segments(spark, data_dir, restarts: int = 2):
 def transaction_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles of the k-means sale segments."""
     return segments.sale_segment_profiles(transaction_segments(spark, data_dir))
+
+
+def segment_summary(spark, data_dir, segment: int | None = None, min_sales: int = DISTRICT_MIN_SALES):
+    """Per k-means district segment (or one of them): district count and the
+    plain means of median price, rates and spread."""
+    labelled = district_segments(spark, data_dir, min_sales)
+    if segment is not None:
+        labelled = labelled.filter(F.col("district_segment") == segment)
+    return labelled.groupBy("district_segment").agg(
+        F.count(F.lit(1)).cast("bigint").alias("districts"),
+        F.avg("median_price").alias("median_price"),
+        F.avg("new_build_rate").alias("new_build_rate"),
+        F.avg("freehold_rate").alias("freehold_rate"),
+        F.avg("iqr_price").alias("iqr_price"),
+    ).orderBy("district_segment")
