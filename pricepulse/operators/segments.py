@@ -235,18 +235,19 @@ def select_k(
     silhouette. With ``exact_features`` the silhouette is the exact Euclidean
     one over those columns; otherwise MLlib's linear-time silhouette on
     squared distances. Returns the table of candidates (best marked) and the
-    chosen model (None when there are no points). Candidates that need
-    more points than there are are skipped."""
+    chosen model. Candidates that need more points than there are are
+    skipped; with fewer than three points every point forms one segment, and
+    the model is None."""
     rows = []
     models = {}
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="segment")
     n_points = vectors.count()
     schema = "k int, seed int, within_cost double, silhouette double"
-    if n_points == 0:
-        return spark.createDataFrame([], schema).withColumn("chosen", F.lit(True)), None
-    # A silhouette needs at least two segments and a point outside each;
-    # with too few points everything forms one segment.
-    usable = [k for k in candidates if 2 <= k <= n_points - 1] or [1]
+    # A silhouette needs at least two segments and a point outside each.
+    usable = [k for k in candidates if 2 <= k <= n_points - 1]
+    if not usable:
+        one = spark.createDataFrame([(1, seed, None, None)], schema).withColumn("chosen", F.lit(True))
+        return one, None
     # The fits are independent Spark jobs; submitting them from several
     # driver threads lets them share the cluster instead of queueing.
     grid = [(k, seed + r) for k in usable for r in range(restarts)]
@@ -258,9 +259,7 @@ def select_k(
         if k not in best or cost < best[k][0]:
             best[k] = (cost, used_seed, model)
 
-    def score(k: int) -> float | None:
-        if k == 1:
-            return None
+    def score(k: int) -> float:
         labelled = best[k][2].transform(vectors)
         if exact_features is not None:
             return silhouette(labelled, "segment", exact_features).first()["silhouette"]
@@ -270,10 +269,9 @@ def select_k(
         scores = dict(zip(usable, pool.map(score, usable)))
     for k in usable:
         cost, used_seed, model = best[k]
-        value = scores[k]
-        rows.append((int(k), int(used_seed), float(cost), float(value) if value is not None else None))
+        rows.append((int(k), int(used_seed), float(cost), float(scores[k])))
         models[k] = model
     table = spark.createDataFrame(rows, schema)
-    best_k = max(rows, key=lambda r: (r[3] if r[3] is not None else float("-inf"), -r[0]))[0]
+    best_k = max(rows, key=lambda r: (r[3], -r[0]))[0]
     table = table.withColumn("chosen", F.col("k") == F.lit(best_k)).orderBy("k")
     return table, models[best_k]

@@ -103,9 +103,7 @@ def label_districts(spark: SparkSession, features: DataFrame) -> DataFrame:
     chosen by silhouette."""
     vectors, table, model = _district_selection(spark, features)
     if model is None:
-        return features.select(
-            *features.columns, F.lit(None).cast("int").alias("district_segment"), F.lit(None).cast("int").alias("k")
-        )
+        return features.select(*features.columns, F.lit(0).alias("district_segment"), F.lit(1).alias("k"))
     k = table.filter("chosen").first()["k"]
     return model.transform(vectors).select(
         *features.columns, F.col("segment").cast("int").alias("district_segment"), F.lit(int(k)).alias("k")
@@ -123,6 +121,8 @@ def transaction_segments(spark, data_dir, restarts: int = 2):
     rows = jobs.model_dataset(spark, data_dir).select(*SAMPLE_COLUMNS)
     vectors = segments.sale_vectors(rows).cache()
     table, model = segments.select_k(spark, vectors, SALE_K, restarts=restarts)
+    if model is None:
+        return rows.select(*SAMPLE_COLUMNS, F.lit(0).alias("segment_id"), F.lit(1).alias("k"))
     k = table.filter("chosen").first()["k"]
     labelled = model.transform(vectors)
     return labelled.select(*SAMPLE_COLUMNS, F.col("segment").cast("int").alias("segment_id"), F.lit(int(k)).alias("k"))
