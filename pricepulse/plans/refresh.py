@@ -77,8 +77,7 @@ def mart_csv_roundtrip(spark, data_dir, out_dir: str | None = None):
     """The county spread mart written as header CSV and read back by name
     with its own schema."""
     mart = jobs.county_dispersion(spark, data_dir)
-    path = exports.export_folder(out_dir or f"{_root(spark, data_dir)}/roundtrip", "county_dispersion")
-    exports.write_csv(mart, path)
+    path = exports.write_csv(mart, out_dir or f"{_root(spark, data_dir)}/roundtrip", "county_dispersion")
     return exports.read_csv(spark, path, mart.schema)
 
 

@@ -27,8 +27,7 @@ def test_text_survives_round_trip(spark, scratch_dir):
         ('"quoted, all"', 6, 123456789.123456789),
     ]
     df = spark.createDataFrame(data, "name string, n bigint, x double")
-    path = f"{scratch_dir}/mart_text"
-    exports.write_csv(df, path)
+    path = exports.write_csv(df, scratch_dir, "text")
     back = exports.read_csv(spark, path, df.schema)
     assert back.schema == df.schema
     assert _rows(back) == _rows(df)
@@ -36,8 +35,7 @@ def test_text_survives_round_trip(spark, scratch_dir):
 
 def test_binds_by_header_name(spark, scratch_dir):
     df = spark.createDataFrame([(1, "x"), (2, "y")], "a bigint, b string")
-    path = f"{scratch_dir}/mart_swapped"
-    exports.write_csv(df.select("b", "a"), path)
+    path = exports.write_csv(df.select("b", "a"), scratch_dir, "swapped")
     back = exports.read_csv(spark, path, df.schema)
     assert back.columns == ["a", "b"]
     assert _rows(back) == _rows(df)
