@@ -3,6 +3,7 @@ folders, and per-mart reporting that survives a failing mart."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -76,3 +77,17 @@ def test_export_marts_covers_dashboard(spark, tiny, scratch_dir):
     report = refresh.export_marts(spark, tiny, out_dir=scratch_dir).collect()
     assert [r.mart_name for r in report] == [name for name, _ in refresh.dashboard_marts(spark)]
     assert all(r.status == "ok" for r in report)
+
+
+def test_lenient_typing_of_an_export(spark, scratch_dir):
+    # Made-up export with broken dates and numbers.
+    data = [("2017-06-01", "12.5", "a"), ("not a date", "1,000", "b"), (" 2016-01-01 ", None, ""), (None, "-3", None)]
+    df = spark.createDataFrame(data, "month string, price string, label string")
+    exports.write_csv(df, scratch_dir, "loose")
+    back = exports.read_export(spark, scratch_dir, "loose", dates=["month", "absent"], numbers=["price"])
+    assert dict(back.dtypes) == {"month": "date", "price": "double", "label": "string"}
+    rows = sorted(back.collect(), key=lambda r: (r.label is None, r.label or ""))
+    assert [(r.month, r.price, r.label) for r in rows] == [
+        (dt.date(2016, 1, 1), None, ""), (dt.date(2017, 6, 1), 12.5, "a"), (None, None, "b"), (None, -3.0, None),
+    ]
+    assert exports.read_export(spark, scratch_dir, "never_written").count() == 0
