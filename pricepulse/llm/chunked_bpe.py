@@ -9,12 +9,16 @@ whole text to the tokenizer.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
+#: Never part of a contraction, so a run of them after letters is cut off as one piece.
+MARKS = ".,;:!?"
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
 BLANK_RUN = f"{_WHITE} (?:{_WHITE}|$)"
 
@@ -26,38 +30,83 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def byte_symbols() -> dict[int, str]:
+    """The visible character that byte-level BPE writes for each byte.
+
+    Visible Latin-1 characters stand for themselves; all other bytes take the
+    characters from 256 on, in order.
+    """
+    shown = {*range(33, 127), *range(161, 256)} - {173}
+    hidden = (b for b in range(256) if b not in shown)
+    return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
 class ChunkedEncoder:
-    """Encodes batches of texts; keeps the ids of words seen before."""
+    """Encodes batches of texts; keeps the ids of words that come back."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._forget()
-
-    def _forget(self) -> None:
+        self.symbols = byte_symbols()
+        self.marks: dict[str, list[int]] = {"": []}
         self.place: dict[str, int] = {}
-        self.start = np.zeros(0, np.int64)
-        self.length = np.zeros(0, np.int64)
+        self.start = self.length = self.uses = np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
 
+    def _forget_rare(self) -> None:
+        """Keep the words that more than one batch has used."""
+        keep = np.flatnonzero(self.uses > 1)
+        words = list(self.place)
+        self.place = {words[i]: k for k, i in enumerate(keep.tolist())}
+        self.length, self.uses = self.length[keep], self.uses[keep] - 1
+        self.pool = self.pool[ragged(self.start[keep], self.length)]
+        self.start = np.cumsum(self.length) - self.length
+
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each text has."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return self._flat([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    @staticmethod
+    def _flat(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-        return flat, lengths
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word. Letters, then marks, go straight to the merges; other words to the whole tokenizer."""
+        merge, symbols, marks = self.tokenizer.model.tokenize, self.symbols, self.marks
+        out, other = [], []
+        for word in words:
+            letters = word.rstrip(MARKS)
+            if letters.isalpha() or letters[:1] == " " and letters[1:].isalpha():
+                tail = word[len(letters) :]
+                if tail not in marks:
+                    if len(marks) > 10_000:
+                        marks.clear()
+                    marks[tail] = self.tokenizer.encode(tail, add_special_tokens=False).ids
+                shown = letters.encode().decode("latin-1").translate(symbols)
+                out.append([t.id for t in merge(shown)] + marks[tail])
+            else:
+                other.append(len(out))
+                out.append(word)
+        encoded = self.tokenizer.encode_batch_fast([out[i] for i in other], add_special_tokens=False)
+        for i, e in zip(other, encoded):
+            out[i] = e.ids
+        return out
 
     def _places(self, words: list[str]) -> np.ndarray:
         if len(self.place) > CACHED_WORDS:
-            self._forget()
+            self._forget_rare()
         new = [w for w in words if w not in self.place]
         if new:
-            flat, lengths = self._encode(new)
+            flat, lengths = self._flat(self._word_ids(new))
             first = len(self.length)
             self.start = np.concatenate([self.start, len(self.pool) + np.cumsum(lengths) - lengths])
             self.length = np.concatenate([self.length, lengths])
             self.pool = np.concatenate([self.pool, flat])
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
             self.place.update(zip(new, range(first, first + len(new))))
-        return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+        places = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+        self.uses[places] += 1
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepulse.llm import exact_dedup, sharding, source_mixing, token_files
+from pricepulse.llm import exact_dedup, line_dedup, repeated_passages, sharding, source_mixing, token_files
 from pricepulse.llm.row_numbers import row_numbers, running_totals
 from pricepulse.session import state_path
 from pricepulse.sources.tables import read_table
@@ -85,3 +85,17 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, [F.col("doc_id").asc_nulls_first(), F.col("n_tokens"), F.col("ids_crc32")], F.col("n_tokens"), "start"
     )
     return placed.select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of 40 characters or more in at least 5 documents stay only in the one with the largest id."""
+    return line_dedup.drop_repeated_lines(read_documents(spark, data_dir), min_chars=40, min_docs=5).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every 400-byte string that occurs more than once from all documents."""
+    return repeated_passages.cut_repeated_passages(read_documents(spark, data_dir), threshold=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -31,7 +31,7 @@ from pricepulse.llm.chunked_bpe import ChunkedEncoder, ragged
 
 MAGIC = b"TIDS"
 BLOCK_BYTES = 32 * 2**20
-ROWS = 1000
+ROWS = 500
 NULL_ID = -(2**63)
 #: Whether each of the eight ids of a control byte is wide.
 WIDE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
