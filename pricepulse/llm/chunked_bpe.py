@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from pricepulse.llm.fingerprints import ragged
+
 CACHED_WORDS = 300_000
 #: Never part of a contraction, so a run of them after letters is cut off as one piece.
 MARKS = ".,;:!?"
@@ -23,13 +25,6 @@ _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
 BLANK_RUN = f"{_WHITE} (?:{_WHITE}|$)"
 
 
-def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Indices start, start + 1, ... of every range, one range after the other."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
-
-
 def byte_symbols() -> dict[int, str]:
     """The visible character that byte-level BPE writes for each byte.
 

@@ -8,7 +8,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepulse.llm import exact_dedup, line_dedup, repeated_passages, sharding, source_mixing, token_files
+from pricepulse.llm import (
+    exact_dedup,
+    line_dedup,
+    near_dedup,
+    repeated_passages,
+    sharding,
+    source_mixing,
+    token_files,
+)
 from pricepulse.llm.row_numbers import row_numbers, running_totals
 from pricepulse.session import state_path
 from pricepulse.sources.tables import read_table
@@ -99,3 +107,8 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     return repeated_passages.cut_repeated_passages(read_documents(spark, data_dir), threshold=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are at least 75% the same; the smallest id stays."""
+    return near_dedup.near_duplicates(read_documents(spark, data_dir), width=5, similarity=0.75)

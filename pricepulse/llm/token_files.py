@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepulse.llm.chunked_bpe import ChunkedEncoder, ragged
+from pricepulse.llm.chunked_bpe import ChunkedEncoder
+from pricepulse.llm.fingerprints import ragged
 
 MAGIC = b"TIDS"
 BLOCK_BYTES = 32 * 2**20
