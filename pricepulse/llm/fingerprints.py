@@ -15,8 +15,11 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _BYTE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[32, *range(9, 14)]] = True
+#: Bytes between words: ASCII white space, or everything in ASCII that is no letter.
+SPACE = np.zeros(256, bool)
+SPACE[[32, *range(9, 14)]] = True
+NO_LETTER = np.ones(256, bool)
+NO_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
@@ -43,12 +46,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Ranges:
-    """Fingerprints of any byte range of ``data``."""
+    """Fingerprints of any range of ``data``: bytes, or 64-bit fingerprints of words."""
 
     def __init__(self, data: np.ndarray):
         self.n = len(data)
         self.sums = np.zeros(self.n + 1, np.uint64)
-        np.cumsum(_BYTE[data] * _power_table(_BASE, self.n), out=self.sums[1:])
+        values = _BYTE[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * _power_table(_BASE, self.n), out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         raw = (self.sums[ends] - self.sums[starts]) * _power_table(_INVERSE, self.n + 1)[starts]
@@ -76,14 +80,11 @@ def slices(texts: pa.Array, most_bytes: int = 2**21) -> list[slice]:
     return out
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of all words of all texts, and where each text's words start and the last end.
-
-    Words are runs of characters other than ASCII white space, A-Z in lower case.
-    """
+def word_ranges(texts: pa.Array, between: np.ndarray = SPACE) -> tuple[Ranges, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' bytes with A-Z in lower case, where words start and end, and each text's first word and the last end."""
     data, bounds = text_bytes(texts)
     data = _LOWER[data]
-    inside = ~_IS_SPACE[data]
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     before = np.zeros(len(data), bool)
@@ -92,7 +93,16 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     after[:-1] = inside[1:]
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    return Ranges(data).of(starts, ends), np.searchsorted(starts, bounds)
+    return Ranges(data), starts, ends, np.searchsorted(starts, bounds)
+
+
+def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all words of all texts, and each text's first word and the last end.
+
+    Words are runs of characters other than ASCII white space.
+    """
+    ranges, starts, ends, bounds = word_ranges(texts)
+    return ranges.of(starts, ends), bounds
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+import sentencepiece
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepulse.llm import (
+    decontamination,
     exact_dedup,
     line_dedup,
     near_dedup,
@@ -16,6 +18,8 @@ from pricepulse.llm import (
     sharding,
     source_mixing,
     token_files,
+    toxicity,
+    unigram_counts,
 )
 from pricepulse.llm.row_numbers import row_numbers, running_totals
 from pricepulse.session import state_path
@@ -26,6 +30,7 @@ SHUFFLE_SEED = 17
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2.0
 SOURCE_WEIGHTS = (3, 1, 2)
+TOXIC_FROM = 0.7
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +117,43 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least 75% the same; the smallest id stays."""
     return near_dedup.near_duplicates(read_documents(spark, data_dir), width=5, similarity=0.75)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold at least half of a benchmark item's words in runs of five or more."""
+    return decontamination.contaminated(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def held_out() -> Column:
+    """Whether a document is kept away from the toxicity labels that a model learns from."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """A model fitted on the labelled documents that are not held out."""
+    known = labels.select("doc_id", "toxic").filter(~held_out())
+    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, from a model that has seen two thirds of the labels."""
+    docs = read_documents(spark, data_dir)
+    model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def piece_vocabulary() -> list[tuple[str, float]]:
+    """The pieces of the 32k vocabulary in the folder that TOKENIZER_DIR names, scored by their order."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    ids = range(model.get_piece_size())
+    usual = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
+    return unigram_counts.ranked_vocabulary(
+        [model.id_to_piece(i) for i in usual], [model.id_to_piece(i) for i in ids if model.is_byte(i)]
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pieces of the 32k vocabulary every document takes."""
+    return unigram_counts.count_pieces(read_documents(spark, data_dir), piece_vocabulary())

@@ -127,3 +127,14 @@ def mix_sources(
         .withColumn("taken", F.col("whole") * F.col("size") + F.col("part"))
         .drop("_source", "_cut", "_part")
     )
+
+
+def repeated_text(text: Column, size: Column, whole: Column, part: Column) -> Column:
+    """The texts that the mix takes from a document, one array entry per copy.
+
+    A copy that is cut short has its first ``part`` words, joined by single blanks.
+    """
+    words = F.split(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), f"[{SPACE}]+")
+    cut = F.array_join(F.slice(words, F.lit(1), part.cast("int")), " ")
+    copies = F.array_repeat(text, (whole + F.when((part == size) & (size > 0), 1).otherwise(0)).cast("int"))
+    return F.when((part > 0) & (part < size), F.concat(copies, F.array(cut))).otherwise(copies)
