@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,7 @@ from pricepulse.llm import (
     unigram_counts,
 )
 from pricepulse.llm.row_numbers import row_numbers, running_totals
-from pricepulse.session import state_path
+from pricepulse.llm.scratch import scratch_path
 from pricepulse.sources.tables import read_table
 
 SHARDS = 40
@@ -37,11 +36,6 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new folder name for one run under the shared state folder."""
-    return state_path(spark, "corpus", f"{name}-{uuid.uuid4().hex}")
-
-
 def default_tokenizer_json() -> str:
     """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:

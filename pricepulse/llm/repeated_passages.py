@@ -4,11 +4,12 @@ A window of ``threshold`` bytes is a duplicate if the same bytes start
 anywhere else. Ranking every byte position at every doubling would sort the
 corpus many times over, so positions are thinned first without losing any:
 every window is represented by one anchor inside it, chosen by content alone,
-so equal windows have equal anchors at equal offsets. Spark then groups anchors by
-the rank of the string that starts there, at a quarter of the threshold and
-again at half of it, and drops the unique ones. Only stretches of windows
-whose anchors still repeat are ranked at full length, first as a whole and,
-where stretches around one anchor differ, window by window.
+so equal windows have equal anchors at equal offsets. Spark groups anchors by
+the rank of the string that starts there, a quarter of the threshold long,
+and drops the unique ones. The others are ranked again at half the threshold,
+and likewise by what stands before them, which bounds how far a repeated
+string can reach. Stretches of windows that remain are ranked at full length,
+first as a whole and, where stretches around one anchor differ, window by window.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepulse.llm.fingerprints import Ranges
-from pricepulse.session import ensure_checkpoint_dir
+from pricepulse.llm.scratch import stored
 
 _ROW = ["_id", "_check"]
+#: Strings after and before an anchor, a quarter and half of the threshold long.
+_RANKS = ["after1", "after2", "before1", "before2"]
 
 
 def _row_key(id_col: str, text_col: str) -> list[Column]:
@@ -62,23 +65,38 @@ def _anchors(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.R
             if len(data) < threshold:
                 continue
             ranges, anchor, first, last = stretches(data, threshold)
-            half = np.minimum(anchor + 2 * seed, len(data))
             whole = ranges.of(first, last + threshold) ^ (anchor - first).astype(np.uint64)
-            out.append([np.full(len(anchor), i), anchor, first, last, ranges.of(anchor, anchor + seed), ranges.of(anchor, half), whole])
+            ranks = [ranges.of(anchor, np.minimum(anchor + k * seed, len(data))) for k in (1, 2)]
+            ranks += [ranges.of(np.maximum(anchor - k * seed, 0), anchor) for k in (1, 2)]
+            out.append([np.full(len(anchor), i), anchor, first, last, *ranks, whole])
         if out:
             row, anchor, first, last, *ranks = [np.concatenate(c) for c in zip(*out)]
             own = [batch.column(k).take(pa.array(row)) for k in (0, 1)]
             places = [pa.array(c.astype(np.int32)) for c in (anchor, first, last)]
             yield pa.RecordBatch.from_arrays(
                 [*own, *places, *(pa.array(r.view(np.int64)) for r in ranks)],
-                [*_ROW, "anchor", "first", "last", "quarter", "half", "whole"],
+                [*_ROW, "anchor", "first", "last", *_RANKS, "whole"],
             )
 
 
-def _repeated(rows: DataFrame, rank: str, long_enough: Column) -> DataFrame:
-    """Rows whose ``rank`` occurs again, and those whose windows end before the string it names."""
-    again = rows.groupBy(rank).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(rank)
-    return rows.filter(long_enough).join(again, rank, "left_semi").unionByName(rows.filter(~long_enough))
+def _again(rows: DataFrame, rank: str) -> DataFrame:
+    """The values of ``rank`` that occur more than once."""
+    return rows.groupBy(rank).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(rank)
+
+
+def _bounded(alive: DataFrame, threshold: int) -> DataFrame:
+    """Add ``low`` and ``high``: the only windows of a stretch that can occur again.
+
+    If the half-threshold string after an anchor is unique, a repeated window
+    ends before that string does, and so on for the others.
+    """
+    seed = threshold // 4
+    for rank in _RANKS[1:]:
+        alive = alive.join(_again(alive, rank).withColumn(f"_{rank}", F.lit(True)), rank, "left")
+    anchor = F.col("anchor")
+    low = F.when(F.col("_before1").isNull(), anchor - seed + 1).when(F.col("_before2").isNull(), anchor - 2 * seed + 1)
+    high = F.when(F.col("_after2").isNull(), anchor + 2 * seed - 1 - threshold)
+    return alive.withColumn("low", F.greatest("first", low)).withColumn("high", F.least("last", high))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
@@ -96,41 +114,47 @@ def _windows(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.R
 
 def repeated_windows(docs: DataFrame, threshold: int, id_col: str, text_col: str) -> DataFrame:
     """Per row key, ``_runs``: (first, last) starts of windows that occur more than once anywhere."""
-    ensure_checkpoint_dir(docs.sparkSession)
     keyed = docs.select(*_row_key(id_col, text_col), F.col(text_col).cast("binary").alias("_text"))
-    anchors = keyed.filter(F.octet_length("_text") >= threshold).mapInArrow(
-        lambda batches: _anchors(batches, threshold),
-        "_id long, _check long, anchor int, first int, last int, quarter long, half long, whole long",
-    ).checkpoint()
-    # Every window reaches a quarter of the threshold past its anchor, but not all reach half of it.
-    alive = _repeated(anchors, "quarter", F.lit(True)).checkpoint()
-    alive = _repeated(alive, "half", F.col("first") + threshold >= F.col("anchor") + 2 * (threshold // 4))
-    kinds = alive.groupBy("quarter", "whole").agg(
+    ranks = ", ".join(f"{rank} long" for rank in _RANKS)
+    anchors = stored(
+        keyed.filter(F.octet_length("_text") >= threshold).mapInArrow(
+            lambda batches: _anchors(batches, threshold),
+            f"_id long, _check long, anchor int, first int, last int, {ranks}, whole long",
+        ),
+        "anchors",
+    )
+    alive = stored(anchors.join(_again(anchors, "after1"), "after1", "left_semi"), "repeated-anchors")
+    kinds = alive.groupBy("after1", "whole").agg(
         F.count(F.lit(1)).alias("_n"), F.min(F.struct(*_ROW, "first")).alias("_one")
     )
-    mixed = kinds.groupBy("quarter").agg(F.count(F.lit(1)).alias("_kinds")).filter("_kinds > 1")
-    judged = (
-        alive.join(kinds, ["quarter", "whole"])
-        .join(mixed, "quarter", "left")
+    mixed = kinds.groupBy("after1").agg(F.count(F.lit(1)).alias("_kinds")).filter("_kinds > 1")
+    judged = stored(
+        _bounded(alive, threshold)
+        .join(kinds, ["after1", "whole"])
+        .join(mixed, "after1", "left")
         .select(
             *_ROW,
             "first",
             "last",
+            "low",
+            "high",
             (F.col("_n") > 1).alias("_again"),
             # One stretch of each kind stands for its copies when single windows are compared.
-            (F.col("_kinds").isNotNull() & (F.col("_one") == F.struct(*_ROW, "first"))).alias("_look"),
+            (
+                F.col("_kinds").isNotNull() & (F.col("low") <= F.col("high")) & (F.col("_one") == F.struct(*_ROW, "first"))
+            ).alias("_look"),
         )
-        .filter("_again or _look")
-        .checkpoint()
+        .filter("_again or _look"),
+        "stretches",
     )
-    look = judged.filter("_look").groupBy(*_ROW).agg(F.collect_list(F.struct("first", "last")).alias("_in"))
-    windows = (
-        keyed.join(look, _ROW)
-        .mapInArrow(lambda batches: _windows(batches, threshold), "_id long, _check long, at int, rank long")
-        .checkpoint()
+    look = judged.filter("_look").groupBy(*_ROW).agg(F.collect_list(F.struct("low", "high")).alias("_in"))
+    windows = stored(
+        keyed.join(look, _ROW).mapInArrow(
+            lambda batches: _windows(batches, threshold), "_id long, _check long, at int, rank long"
+        ),
+        "windows",
     )
-    again = windows.groupBy("rank").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("rank")
-    single = windows.join(again, "rank", "left_semi").select(*_ROW, F.col("at").alias("first"), F.col("at").alias("last"))
+    single = windows.join(_again(windows, "rank"), "rank", "left_semi").select(*_ROW, F.col("at").alias("first"), F.col("at").alias("last"))
     found = judged.filter("_again").select(*_ROW, "first", "last").unionByName(single)
     return found.groupBy(*_ROW).agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
 
