@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepulse.llm import decontamination, near_dedup, queries, source_mixing, token_files, toxicity
+from pricepulse.llm.scratch import scratch_path
 from pricepulse.session import ensure_checkpoint_dir
 from pricepulse.sources.tables import read_table
 
@@ -47,7 +48,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the token-id files and return what they hold for each document."""
-    path = queries.scratch_path(spark, "pipeline-token-ids")
+    path = scratch_path(spark, "pipeline-token-ids")
     token_files.write_token_files(docs, path, queries.default_tokenizer_json())
     return token_files.read_token_files(spark, path, with_ids=False)
 
@@ -64,7 +65,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a tables folder."""
     docs = queries.read_documents(spark, data_dir)
-    path = queries.scratch_path(spark, "pipeline")
+    path = scratch_path(spark, "pipeline")
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{path}/{name}")
         docs = spark.read.parquet(f"{path}/{name}")
