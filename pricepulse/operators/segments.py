@@ -2,8 +2,8 @@
 rule-based stand-ins, silhouette scores and segment profiles.
 
 District tables have one row per district, a number fixed by geography, not
-by the volume of sales; the silhouette over them is computed exactly from a
-size-checked broadcast of the scaled points. Sales segments run MLlib k-means
+by the volume of sales; the silhouette over them is exact and computed block
+by block. Sales segments run MLlib k-means
 over every modelling row and score candidate k with MLlib's distributed
 silhouette, which is linear in the rows.
 """
@@ -33,8 +33,8 @@ RULE_COLUMNS = [
     "county", "district", "n_sales", "median_price", "new_build_rate", "freehold_rate",
     "iqr_price", "share_flat", "share_detached",
 ]
-# Points above this count are not broadcast for the exact silhouette.
-MAX_SILHOUETTE_POINTS = 50_000
+# Points of a block in the exact silhouette; a task compares two blocks.
+SILHOUETTE_BLOCK = 2_000
 # k-means fits submitted at once as concurrent Spark jobs.
 MAX_PARALLEL_FITS = 8
 
@@ -71,63 +71,58 @@ def rule_segments(features: DataFrame, tiles: int = 3) -> DataFrame:
     return price_tiles(features, tiles).select(*RULE_COLUMNS, "district_segment")
 
 
-def _silhouette_scores(points: np.ndarray, labels: np.ndarray, chunk: np.ndarray, chunk_labels: np.ndarray) -> np.ndarray:
-    dist = np.sqrt(((chunk[:, None, :] - points[None, :, :]) ** 2).sum(axis=2))
-    out = np.zeros(len(chunk))
-    segs = np.unique(labels)
-    sums = np.stack([dist[:, labels == s].sum(axis=1) for s in segs], axis=1)
-    sizes = np.array([(labels == s).sum() for s in segs], dtype=float)
-    for i, own in enumerate(chunk_labels):
-        j = int(np.searchsorted(segs, own))
-        if sizes[j] <= 1:
-            continue
-        a = sums[i, j] / (sizes[j] - 1)
-        others = [sums[i, t] / sizes[t] for t in range(len(segs)) if t != j]
-        if not others:
-            continue
-        b = min(others)
-        top = max(a, b)
-        out[i] = 0.0 if top == 0 else (b - a) / top
-    return out
+def _distance_sums(rows: pd.DataFrame) -> pd.DataFrame:
+    """Per asking point and segment: the sum of its distances to the other block's points of that segment."""
+    asking, asked = rows[rows["_asks"]], rows[~rows["_asks"]]
+    out = []
+    if len(asking) and len(asked):
+        to = np.array(asked["_x"].tolist(), dtype=float)
+        weights = asked["_w"].to_numpy(dtype=float)
+        labels = asked["_lab"].to_numpy()
+        for lab, x, w in zip(asking["_lab"], asking["_x"], asking["_w"]):
+            distances = np.sqrt(((to - np.asarray(x, dtype=float)) ** 2).sum(axis=1)) * weights
+            out += [(lab, x, w, other, distances[labels == other].sum()) for other in np.unique(labels)]
+    return pd.DataFrame(out, columns=["_lab", "_x", "_w", "_other", "_sum"])
 
 
 def silhouette(points: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """Exact mean silhouette with Euclidean distance: one row with
     ``n_points`` and ``silhouette``.
 
-    The labelled points are collected once (at most ``MAX_SILHOUETTE_POINTS``
-    of them) and broadcast; each task then scores one slice of the points
-    against all of them with NumPy, and one aggregate averages the scores.
+    Equal points are counted once with a weight. Points are dealt into blocks
+    of about ``SILHOUETTE_BLOCK``; each task measures one block against
+    another, and Spark adds up the sums, so no task or driver holds all points.
+    A point alone in its segment scores 0.
     """
-    spark = points.sparkSession
-    narrow = points.select(F.col(label).cast("int").alias("_lab"), *[F.col(c).cast("double") for c in features])
-    # One pass over the upstream plan: at most the bound plus one row comes back.
-    local = narrow.limit(MAX_SILHOUETTE_POINTS + 1).toPandas()
-    n = len(local)
-    if n > MAX_SILHOUETTE_POINTS:
-        raise ValueError(
-            f"more than {MAX_SILHOUETTE_POINTS} points: score a sample, or use the linear-time "
-            "squared-distance silhouette of select_k"
-        )
-    if n == 0:
-        return spark.createDataFrame([(0, None)], "n_points bigint, silhouette double")
-    all_points = local[list(features)].to_numpy(dtype=float)
-    all_labels = local["_lab"].to_numpy(dtype=int)
-    shared = spark.sparkContext.broadcast((all_points, all_labels))
-    slices = max(1, min(64, n // 256 + 1))
-    chunks = spark.createDataFrame(
-        [(i, int(lo), int(min(n, lo + -(-n // slices)))) for i, lo in enumerate(range(0, n, -(-n // slices)))],
-        "chunk int, lo int, hi int",
-    ).repartition(slices)
-
-    def score(batches):
-        pts, labs = shared.value
-        for pdf in batches:
-            for lo, hi in zip(pdf["lo"], pdf["hi"]):
-                yield pd.DataFrame({"s": _silhouette_scores(pts, labs, pts[lo:hi], labs[lo:hi])})
-
-    scores = chunks.mapInPandas(score, "s double")
-    return scores.agg(F.count(F.lit(1)).cast("bigint").alias("n_points"), F.avg("s").alias("silhouette"))
+    x = F.array(*[F.col(c).cast("double") for c in features])
+    rows = (
+        points.select(F.col(label).cast("int").alias("_lab"), x.alias("_x"))
+        .groupBy("_lab", "_x")
+        .agg(F.count(F.lit(1)).alias("_w"))
+    )
+    blocks = rows.count() // SILHOUETTE_BLOCK + 1
+    own, every = F.pmod(F.xxhash64("_lab", "_x"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    asking = rows.select("*", F.lit(True).alias("_asks"), own.cast("int").alias("_i"), every.alias("_j"))
+    asked = rows.select("*", F.lit(False).alias("_asks"), every.alias("_i"), own.cast("int").alias("_j"))
+    sums = (
+        asking.unionByName(asked)
+        .groupBy("_i", "_j")
+        .applyInPandas(_distance_sums, "_lab int, _x array<double>, _w long, _other int, _sum double")
+        .groupBy("_lab", "_x", "_w", "_other")
+        .agg(F.sum("_sum").alias("_sum"))
+    )
+    sizes = rows.groupBy(F.col("_lab").alias("_other")).agg(F.sum("_w").alias("_size"))
+    same = F.col("_lab") == F.col("_other")
+    scored = sums.join(sizes, "_other").groupBy("_lab", "_x", "_w").agg(
+        F.max(F.when(same & (F.col("_size") > 1), F.col("_sum") / (F.col("_size") - 1))).alias("_a"),
+        F.min(F.when(~same, F.col("_sum") / F.col("_size"))).alias("_b"),
+    )
+    top = F.greatest("_a", "_b")
+    score = F.when(F.col("_a").isNull() | F.col("_b").isNull() | (top == 0), 0.0).otherwise((F.col("_b") - F.col("_a")) / top)
+    return scored.agg(
+        F.coalesce(F.sum("_w"), F.lit(0)).cast("bigint").alias("n_points"),
+        (F.sum(score * F.col("_w")) / F.sum("_w")).alias("silhouette"),
+    )
 
 
 def district_segment_profiles(segments: DataFrame, label: str = "district_segment") -> DataFrame:

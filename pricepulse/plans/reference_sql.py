@@ -4,7 +4,8 @@ Each ``sql/<job>.sql`` file computes one job's result in DuckDB's dialect over
 views named after the stored tables (``price_paid`` and so on). The files
 refer to ``staged_sales``, ``valid_sales`` and, where a header line
 ``-- uses: a, b`` says so, to other jobs' queries by name; ``reference_sql``
-assembles them into one self-contained statement. The test suite runs these
+assembles them into one statement. The district statements read the stored
+``district_features`` mart as a further view. The test suite runs these
 statements in DuckDB and compares them with the Spark jobs.
 """
 
@@ -20,8 +21,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 _BASE = ("staged_sales", "valid_sales")
 _USES = re.compile(r"^--\s*uses:\s*(.+)$", re.MULTILINE)
 
-# Parameters some statements take, with the jobs' defaults.
-DEFAULTS = {"min_sales": 500}
+# Stored marts that statements read like the raw tables.
+STORED = {"district_features"}
 
 
 def _ws_literal() -> str:
@@ -41,7 +42,15 @@ def _body(name: str, params: dict) -> str:
 
 def _deps(name: str) -> list[str]:
     found = _USES.search(_text(name))
-    return [d.strip() for d in found.group(1).split(",")] if found else []
+    names = [d.strip() for d in found.group(1).split(",")] if found else []
+    return [name for name in names if name not in STORED]
+
+
+def reads_stored_mart(name: str) -> bool:
+    """Whether the job's statement needs the ``district_features`` view."""
+    chain: list[str] = []
+    _ordered(name, chain)
+    return any(mart in _text(part) for part in chain for mart in STORED)
 
 
 def _ordered(name: str, seen: list[str]) -> None:
@@ -59,9 +68,8 @@ def available() -> list[str]:
 
 def reference_sql(name: str, **params) -> str:
     """One DuckDB statement computing job ``name`` from the raw tables."""
-    values = {**DEFAULTS, **params}
     chain: list[str] = []
     _ordered(name, chain)
-    ctes = [f"{base} AS (\n{_body(base, values)}\n)" for base in _BASE]
-    ctes += [f"{dep} AS (\n{_body(dep, values)}\n)" for dep in chain[:-1]]
-    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{_body(name, values)}\n)"
+    ctes = [f"{base} AS (\n{_body(base, params)}\n)" for base in _BASE]
+    ctes += [f"{dep} AS (\n{_body(dep, params)}\n)" for dep in chain[:-1]]
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{_body(name, params)}\n)"

@@ -9,6 +9,7 @@ failure, or on new data) leaves the same tables as a first run.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable
 
@@ -20,6 +21,7 @@ from pricepulse.plans import forecasts, jobs, models, segmenting
 from pricepulse.session import dataset_key, state_path
 from pricepulse.sources import csv_extracts, exports, tables, updates
 
+log = logging.getLogger(__name__)
 MartBuilder = Callable[[DataFrame], DataFrame]
 
 
@@ -81,6 +83,20 @@ def mart_csv_roundtrip(spark, data_dir, out_dir: str | None = None):
     return exports.read_csv(spark, path, mart.schema)
 
 
+def _publish(snapshot: DataFrame, data_dir: str) -> str:
+    """Make ``snapshot`` the sale table of the folder ``data_dir``."""
+    path = tables.table_path(data_dir, tables.PRICE_PAID)
+    snapshot.write.mode("overwrite").parquet(path)
+    return path
+
+
+#: Marts that are stored but not exported to the dashboard.
+STORED_ONLY = [
+    ("monthly_by_district", marts.monthly_by_district),
+    ("district_features", marts.district_features),
+]
+
+
 def market_refresh(spark, data_dir):
     """Run the whole batch and report each step: name, status, rows, seconds."""
     root = _root(spark, data_dir)
@@ -94,7 +110,8 @@ def market_refresh(spark, data_dir):
             n = df.count()
             report.append((stage, name, "ok", int(n), round(time.perf_counter() - start, 3)))
             return df
-        except Exception:
+        except Exception as error:  # reported; the other steps still run
+            log.warning("%s %s failed: %s", stage, name, error)
             report.append((stage, name, "failed", None, round(time.perf_counter() - start, 3)))
             return None
 
@@ -106,11 +123,15 @@ def market_refresh(spark, data_dir):
     step("load", "csv_quarantine", store("raw", "csv_quarantine", lambda: csv_extracts.load_raw_sales(lines)[1]))
     step("load", "price_paid_current", store("raw", "price_paid_current", lambda: updates.apply_updates(
         tables.read_price_paid(spark, data_dir), tables.read_updates(spark, data_dir))))
+    # Everything below reads the merged snapshot as its sale table.
+    current = f"{root}/current"
+    step("load", "current_sales", lambda: _publish(spark.read.parquet(f"{root}/raw/price_paid_current"), current))
+    data_dir = current
     step("stage", "sales_quality_report", store("staging", "sales_quality_report",
                                                 lambda: jobs.sales_quality_report(spark, data_dir)))
     valid = step("stage", "valid_sales", lambda: stored_valid_sales(spark, data_dir))
     if valid is not None:
-        for name, build in dashboard_marts(spark):
+        for name, build in dashboard_marts(spark) + STORED_ONLY:
             step("mart", name, store("mart", name, lambda b=build: b(valid)))
     step("model", "model_dataset", lambda: models.stored_model_dataset(spark, data_dir, refresh=True))
     step("model", "train_price_models", store("model", "train_price_models",

@@ -84,10 +84,11 @@ def segment_sample(spark, data_dir, n: int = 20_000, seed: int = 42):
     return spark.read.parquet(path)
 
 
-def _district_selection(spark, features: DataFrame, restarts: int = 5):
+def _district_selection(spark, features: DataFrame, restarts: int = 20):
     scaled = segments.standardize(features, segments.DISTRICT_FEATURES, features.columns)
     vectors = segments.district_vectors(scaled).cache()
     table, model = segments.select_k(spark, vectors, DISTRICT_K, restarts=restarts, exact_features=Z_COLUMNS)
+    vectors.unpersist()
     return vectors, table, model
 
 
@@ -115,12 +116,13 @@ def district_segments(spark, data_dir, min_sales: int = DISTRICT_MIN_SALES):
     return label_districts(spark, _features(spark, data_dir, min_sales))
 
 
-def transaction_segments(spark, data_dir, restarts: int = 2):
+def transaction_segments(spark, data_dir, restarts: int = 10):
     """Every modelling row with a k-means sale segment; k chosen from
     4-10 by the linear-time silhouette."""
     rows = jobs.model_dataset(spark, data_dir).select(*SAMPLE_COLUMNS)
     vectors = segments.sale_vectors(rows).cache()
     table, model = segments.select_k(spark, vectors, SALE_K, restarts=restarts)
+    vectors.unpersist()
     if model is None:
         return rows.select(*SAMPLE_COLUMNS, F.lit(0).alias("segment_id"), F.lit(1).alias("k"))
     k = table.filter("chosen").first()["k"]

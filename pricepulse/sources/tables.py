@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepulse.schema import RAW_COLUMNS, RAW_SCHEMA
+from pricepulse.session import dataset_key
 
 PRICE_PAID = "price_paid"
 PRICE_PAID_UPDATES = "price_paid_updates"
@@ -67,20 +68,26 @@ def materialize(df: DataFrame, root: str, layer: str, name: str, partition_by: l
     """Replace the stored table ``layer.name`` under ``root`` whole and
     register it in the catalog; optionally collect table statistics.
 
+    The database is ``layer`` and a key of ``root``, so tables of different
+    roots never replace each other.
+
     The table is external (explicit path), so a rerun overwrites the same
     folder without tripping over an existing location.
     """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{layer}/{name}"
+    database = f"{layer}_{dataset_key(root)}"
+    if partition_by:  # one task per value, or every task would write a file for every value
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {layer}.{name}")
+        spark.sql(f"MSCK REPAIR TABLE {database}.{name}")
     if analyze:
-        spark.sql(f"ANALYZE TABLE {layer}.{name} COMPUTE STATISTICS")
+        spark.sql(f"ANALYZE TABLE {database}.{name} COMPUTE STATISTICS")
     return path
