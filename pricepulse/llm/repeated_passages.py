@@ -9,7 +9,8 @@ the rank of the string that starts there, a quarter of the threshold long,
 and drops the unique ones. The others are ranked again at half the threshold,
 and likewise by what stands before them, which bounds how far a repeated
 string can reach. Stretches of windows that remain are ranked at full length,
-first as a whole and, where stretches around one anchor differ, window by window.
+first as a whole, then, where stretches around one anchor differ, in short
+blocks, and window by window only where a repeated string begins or ends.
 """
 
 from __future__ import annotations
@@ -21,12 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepulse.llm.fingerprints import Ranges
+from pricepulse.llm.fingerprints import Ranges, ragged
 from pricepulse.llm.scratch import stored
 
 _ROW = ["_id", "_check"]
 #: Strings after and before an anchor, a quarter and half of the threshold long.
 _RANKS = ["after1", "after2", "before1", "before2"]
+#: Stretches that are ranked in one go within a task.
+PARTS = 4000
+
+
+def block_size(threshold: int) -> int:
+    """Windows in a block: few enough that blocks have most of their bytes in common."""
+    return max(threshold // 25, 1)
 
 
 def _row_key(id_col: str, text_col: str) -> list[Column]:
@@ -99,17 +107,90 @@ def _bounded(alive: DataFrame, threshold: int) -> DataFrame:
     return alive.withColumn("low", F.greatest("first", low)).withColumn("high", F.least("last", high))
 
 
-def _windows(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
-    """The rank of every window of the stretches to look into."""
+def _parts(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
+    """The bytes that the windows of each stretch to look into cover."""
     for batch in batches:
-        for i in range(len(batch)):
-            data = np.frombuffer(batch.column(2)[i].as_buffer(), np.uint8)
-            found = np.array([list(s.values()) for s in batch.column(3)[i].as_py()], np.int64).reshape(-1, 2)
-            sizes = found[:, 1] - found[:, 0] + 1
-            at = np.arange(int(sizes.sum())) + np.repeat(found[:, 0] - np.cumsum(sizes) + sizes, sizes)
-            own = [pa.array(np.full(len(at), batch.column(k)[i].as_py())) for k in (0, 1)]
-            ranks = Ranges(data).of(at, at + threshold).view(np.int64)
-            yield pa.RecordBatch.from_arrays([*own, pa.array(at.astype(np.int32)), pa.array(ranks)], [*_ROW, "at", "rank"])
+        rows = []
+        for row, check, text, found in zip(*(column.to_pylist() for column in batch.columns)):
+            for s in found:
+                rows.append((row, check, s["anchor"], s["low"], text[s["low"] : s["high"] + threshold]))
+        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+        columns = zip(*rows) if rows else [()] * len(types)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [*_ROW, "anchor", "low", "part"])
+
+
+def _flat_parts(parts: pa.Array) -> tuple[Ranges, np.ndarray, np.ndarray]:
+    """All parts in a row: their fingerprints, where each starts, and its length."""
+    parts = parts.cast(pa.large_binary())
+    offsets = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset : parts.offset + len(parts) + 1]
+    data = np.frombuffer(parts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    return Ranges(data), offsets[:-1] - offsets[0], np.diff(offsets)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of neighbouring windows, cut at fixed distances from the anchor.
+
+    ``core`` ranks what all windows of a block have in common, so blocks that
+    share a window share it; ``whole`` ranks all that they cover.
+    """
+    size = block_size(threshold)
+    for whole in batches:
+        for at in range(0, len(whole), PARTS):
+            batch = whole.slice(at, PARTS)
+            ranges, base, length = _flat_parts(batch.column("part"))
+            anchor, low = (batch.column(c).to_numpy().astype(np.int64) for c in ("anchor", "low"))
+            high = low + length - threshold
+            nearest, farthest = (anchor - high) // size, (anchor - low) // size
+            row = np.repeat(np.arange(len(batch)), farthest - nearest + 1)
+            block = ragged(nearest, farthest - nearest + 1)
+            last_of_block = anchor[row] - block * size
+            first = np.maximum(low[row], last_of_block - size + 1)
+            last = np.minimum(high[row], last_of_block)
+            shift = base[row] - low[row]
+            core = ranges.of(last_of_block + shift, last_of_block + shift + threshold - size + 1) ^ block.astype(np.uint64)
+            covered = ranges.of(first + shift, last + shift + threshold) ^ (anchor[row] - first).astype(np.uint64)
+            own = [batch.column(c).take(pa.array(row)) for c in (*_ROW, "low")]
+            places = [pa.array(c.astype(np.int32)) for c in (first, last)]
+            ranks = [pa.array(c.view(np.int64)) for c in (core, covered)]
+            yield pa.RecordBatch.from_arrays([*own, *places, *ranks], [*_ROW, "low", "first", "last", "core", "whole"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
+    """The rank of every window of the blocks to look into."""
+    for whole in batches:
+        for at in range(0, len(whole), PARTS):
+            batch = whole.slice(at, PARTS)
+            ranges, base, _ = _flat_parts(batch.column("part"))
+            low = batch.column("low").to_numpy()
+            found = batch.column("_in")
+            part = np.repeat(np.arange(len(batch)), np.diff(found.offsets.to_numpy()))
+            first, last = (found.flatten().field(k).to_numpy().astype(np.int64) for k in (0, 1))
+            row = np.repeat(part, last - first + 1)
+            start = ragged(first, last - first + 1)
+            inside = start + (base - low)[row]
+            own = [batch.column(c).take(pa.array(row)) for c in _ROW]
+            ranks = ranges.of(inside, inside + threshold).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*own, pa.array(start.astype(np.int32)), pa.array(ranks)], [*_ROW, "at", "rank"])
+
+
+def _judged(pieces: DataFrame, shared: str) -> DataFrame:
+    """Add ``_again``, whether all of a piece occurs elsewhere, and ``_look``, whether to compare its smaller parts.
+
+    Pieces can only have windows in common if they agree in ``shared``. Where
+    such pieces differ as a whole, one of each kind stands for its copies.
+    Pieces that need neither are dropped.
+    """
+    place = F.struct(*_ROW, "first")
+    kinds = pieces.groupBy(shared, "whole").agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_one"))
+    mixed = kinds.groupBy(shared).agg(F.count(F.lit(1)).alias("_kinds")).filter("_kinds > 1")
+    kinds = kinds.join(mixed, shared, "left").filter("_n > 1 or _kinds > 1")
+    return (
+        pieces.join(kinds, [shared, "whole"])
+        .withColumn("_again", F.col("_n") > 1)
+        .withColumn("_look", F.col("_kinds").isNotNull() & (F.col("_one") == place))
+        .filter("_again or _look")
+        .drop("_n", "_one", "_kinds", "whole", shared)
+    )
 
 
 def repeated_windows(docs: DataFrame, threshold: int, id_col: str, text_col: str) -> DataFrame:
@@ -124,39 +205,35 @@ def repeated_windows(docs: DataFrame, threshold: int, id_col: str, text_col: str
         "anchors",
     )
     alive = stored(anchors.join(_again(anchors, "after1"), "after1", "left_semi"), "repeated-anchors")
-    kinds = alive.groupBy("after1", "whole").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*_ROW, "first")).alias("_one")
-    )
-    mixed = kinds.groupBy("after1").agg(F.count(F.lit(1)).alias("_kinds")).filter("_kinds > 1")
-    judged = stored(
-        _bounded(alive, threshold)
-        .join(kinds, ["after1", "whole"])
-        .join(mixed, "after1", "left")
-        .select(
-            *_ROW,
-            "first",
-            "last",
-            "low",
-            "high",
-            (F.col("_n") > 1).alias("_again"),
-            # One stretch of each kind stands for its copies when single windows are compared.
-            (
-                F.col("_kinds").isNotNull() & (F.col("low") <= F.col("high")) & (F.col("_one") == F.struct(*_ROW, "first"))
-            ).alias("_look"),
-        )
-        .filter("_again or _look"),
+    stretches = stored(
+        _judged(_bounded(alive, threshold), "after1").select(
+            *_ROW, "anchor", "first", "last", "low", "high", "_again", (F.col("_look") & F.expr("low <= high")).alias("_look")
+        ),
         "stretches",
     )
-    look = judged.filter("_look").groupBy(*_ROW).agg(F.collect_list(F.struct("low", "high")).alias("_in"))
-    windows = stored(
+    look = stretches.filter("_look").groupBy(*_ROW).agg(F.collect_set(F.struct("anchor", "low", "high")).alias("_in"))
+    parts = stored(
         keyed.join(look, _ROW).mapInArrow(
+            lambda batches: _parts(batches, threshold), "_id long, _check long, anchor int, low int, part binary"
+        ),
+        "parts",
+    )
+    blocks = parts.mapInArrow(
+        lambda batches: _blocks(batches, threshold),
+        "_id long, _check long, low int, first int, last int, core long, whole long",
+    )
+    blocks = stored(_judged(stored(blocks, "blocks"), "core"), "repeated-blocks")
+    look = blocks.filter("_look").groupBy(*_ROW, "low").agg(F.collect_set(F.struct("first", "last")).alias("_in"))
+    windows = stored(
+        parts.join(look, [*_ROW, "low"]).mapInArrow(
             lambda batches: _windows(batches, threshold), "_id long, _check long, at int, rank long"
         ),
         "windows",
     )
     single = windows.join(_again(windows, "rank"), "rank", "left_semi").select(*_ROW, F.col("at").alias("first"), F.col("at").alias("last"))
-    found = judged.filter("_again").select(*_ROW, "first", "last").unionByName(single)
-    return found.groupBy(*_ROW).agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
+    whole = stretches.filter("_again").select(*_ROW, "first", "last")
+    found = whole.unionByName(blocks.filter("_again").select(*_ROW, "first", "last")).unionByName(single)
+    return found.groupBy(*_ROW).agg(F.collect_set(F.struct("first", "last")).alias("_runs"))
 
 
 def without_windows(data: bytes, runs: list[tuple[int, int]], threshold: int) -> tuple[bytes, int]:

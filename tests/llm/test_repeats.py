@@ -77,7 +77,7 @@ def test_passages_equal_the_plain_version(spark):
     rows += [(200, None), (201, ""), (202, "a" * 300), (203, "ab" * 90), (204, passage), (205, passage), (206, letters(20) * 4)]
     rows += [(300 + i, letters(80, "ab")) for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("rank", F.lit(1)).repartition(5)
-    for size in (16, 40):
+    for size in (16, 40, 100):
         found = {r[0]: (*r[1:4], bytes(r[4])) for r in cut_repeated_passages(docs, size).collect()}
         want = plain_cut(rows, size)
         assert found == want, [(k, found[k], want[k]) for k in want if found.get(k) != want[k]][:2]
