@@ -99,10 +99,11 @@ def frequency_ranks(tokens: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            found = np.bincount(_flat_ids(batch)[0], minlength=len(total))
-            found[: len(total)] += total
-            total = found
+        for whole in batches:
+            for at in range(0, len(whole), ROWS):
+                found = np.bincount(_flat_ids(whole.slice(at, ROWS))[0], minlength=len(total))
+                found[: len(total)] += total
+                total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
