@@ -21,6 +21,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ from pricepulse.llm.fingerprints import ragged
 MAGIC = b"TIDS"
 BLOCK_BYTES = 32 * 2**20
 ROWS = 500
+#: Token ids that a reader decodes at once.
+DECODED_IDS = 2**20
 NULL_ID = -(2**63)
 #: Whether each of the eight ids of a control byte is wide.
 WIDE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -196,23 +199,32 @@ def _ranked(spark: SparkSession, path: str) -> np.ndarray:
     return np.array([r[0] for r in rows], np.uint32)
 
 
-def decode_block(block: bytes, ranked: np.ndarray) -> tuple[list[int | None], np.ndarray, np.ndarray]:
-    """The documents' ids, their numbers of token ids, and all token ids."""
-    if block[:4] != MAGIC:
+def decode_block(block: bytes | pa.Buffer, ranked: np.ndarray) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
+    """Groups of neighbouring documents: their ids, their numbers of token ids, and all token ids.
+
+    A group has about ``DECODED_IDS`` token ids; a longer document is alone.
+    """
+    if bytes(block[:4]) != MAGIC:
         raise ValueError("not a token-id block")
     n_docs, wide = np.frombuffer(block, "<u4", 2, 4)
     table = np.frombuffer(block, "<i8", 2 * int(n_docs), 12).reshape(-1, 2)
-    counts = table[:, 1]
-    control_sizes = -(-counts // 8)
+    ends = np.cumsum(table[:, 1])
+    control_ends = np.concatenate([[0], np.cumsum(-(-table[:, 1] // 8))])
     body = np.frombuffer(block, np.uint8, offset=12 + table.nbytes)
-    control = body[: control_sizes.sum()]
-    big = WIDE[control].ravel()[ragged((np.cumsum(control_sizes) - control_sizes) * 8, counts)].astype(bool)
-    sizes = 1 + (int(wide) - 1) * big.astype(np.int64)
-    starts = len(control) + np.cumsum(sizes) - sizes
-    ranks = body[starts].astype(np.uint32)
-    for k in range(1, int(wide)):
-        ranks[big] |= body[starts[big] + k].astype(np.uint32) << np.uint32(8 * k)
-    return [None if i == NULL_ID else i for i in table[:, 0].tolist()], counts, ranked[ranks]
+    first, at = 0, int(control_ends[-1])
+    while first < len(table):
+        done = ends[first - 1] if first else 0
+        last = max(int(np.searchsorted(ends, done + DECODED_IDS, "right")), first + 1)
+        counts = table[first:last, 1]
+        control = body[control_ends[first] : control_ends[last]]
+        big = WIDE[control].ravel()[ragged((control_ends[first:last] - control_ends[first]) * 8, counts)].astype(bool)
+        sizes = 1 + (int(wide) - 1) * big.astype(np.int64)
+        starts = at + np.cumsum(sizes) - sizes
+        ranks = body[starts].astype(np.uint32)
+        for k in range(1, int(wide)):
+            ranks[big] |= body[starts[big] + k].astype(np.uint32) << np.uint32(8 * k)
+        yield [None if i == NULL_ID else i for i in table[first:last, 0].tolist()], counts, ranked[ranks]
+        first, at = last, at + int(sizes.sum())
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -225,8 +237,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.column(0):
-                doc_ids, counts, ids = decode_block(block.as_buffer().to_pybytes(), ranked)
+            for doc_ids, counts, ids in chain.from_iterable(decode_block(b.as_buffer(), ranked) for b in batch.column(0)):
                 data, ends = ids.astype("<u4").view(np.uint8), np.cumsum(counts) * 4
                 sums = [zlib.crc32(data[e - 4 * n : e]) for e, n in zip(ends.tolist(), counts.tolist())]
                 columns = [pa.array(doc_ids, pa.int64()), pa.array(counts), pa.array(sums, pa.int64())]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricepulse.llm import toxicity
+from pricepulse.llm import token_files, toxicity
 from pricepulse.llm.exact_dedup import exact_duplicates
 from pricepulse.llm.queries import default_tokenizer_json
 from pricepulse.llm.sharding import assign_shards, permute, row_at
@@ -76,6 +76,21 @@ def test_token_files_round_trip(spark, scratch_dir):
     assert read_token_files(spark, f"{scratch_dir}/e").count() == 0 and os.path.isdir(f"{scratch_dir}/e")
 
 
+def test_blocks_decode_alike_in_groups_of_any_size(monkeypatch):
+    ranked = np.arange(5000, dtype=np.uint32)[::-1].copy()
+    docs = []
+    for doc_id, ranks in ((None, [4999]), (1, [7, 300, 255, 256, 1, 2, 3, 4, 5]), (2, [0]), (3, list(range(200, 900)))):
+        wide = np.array(ranks) > 255
+        data = b"".join(r.to_bytes(2 if r > 255 else 1, "little") for r in ranks)
+        docs.append((doc_id, len(ranks), np.packbits(wide, bitorder="little").tobytes(), data, ranks))
+    block = token_files._pack([d[:4] for d in docs], 2)
+    for size in (1, 10, 2**20):
+        monkeypatch.setattr(token_files, "DECODED_IDS", size)
+        groups = list(token_files.decode_block(block, ranked))
+        assert [i for ids, _, _ in groups for i in ids] == [d[0] for d in docs]
+        assert np.concatenate([g[2] for g in groups]).tolist() == [4999 - r for d in docs for r in d[4]]
+
+
 def test_toxicity_grammar_and_fit(spark):
     # The insult is a nonsense word made up for this test.
     model = toxicity.Model({"blorp$": 4.0})
