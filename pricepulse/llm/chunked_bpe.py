@@ -15,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from pricepulse.llm.fingerprints import ragged
 
 CACHED_WORDS = 300_000
+JOINED_WORDS = 5_000
 #: Never part of a contraction, so a run of them after letters is cut off as one piece.
 MARKS = ".,;:!?"
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
@@ -41,8 +43,12 @@ class ChunkedEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.symbols = byte_symbols()
-        self.marks: dict[str, list[int]] = {"": []}
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
+        self.symbols = {b: c for b, c in byte_symbols().items() if b != ord("\n")}  # line feeds part the pieces
+        blank = self.symbols[ord(" ")]
+        size = self.tokenizer.get_vocab_size()
+        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith(blank) for i in range(size)], bool)
         self.place: dict[str, int] = {}
         self.start = self.length = self.uses = np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
@@ -65,34 +71,33 @@ class ChunkedEncoder:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word. Letters, then marks, go straight to the merges; other words to the whole tokenizer."""
-        merge, symbols, marks = self.tokenizer.model.tokenize, self.symbols, self.marks
-        out, other = [], []
+    def _new_words(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The words in another order, all their ids, and how many each word has.
+
+        A blank, letters, then marks are pieces of their own and go straight to
+        the merges, many words at once; other words go to the whole tokenizer.
+        """
+        plain, pieces, other = [], [], []
         for word in words:
             letters = word.rstrip(MARKS)
-            if letters.isalpha() or letters[:1] == " " and letters[1:].isalpha():
-                tail = word[len(letters) :]
-                if tail not in marks:
-                    if len(marks) > 10_000:
-                        marks.clear()
-                    marks[tail] = self.tokenizer.encode(tail, add_special_tokens=False).ids
-                shown = letters.encode().decode("latin-1").translate(symbols)
-                out.append([t.id for t in merge(shown)] + marks[tail])
+            if letters[:1] == " " and letters[1:].isalpha():
+                plain.append(word)
+                pieces.append(letters if len(letters) == len(word) else f"{letters}\n{word[len(letters) :]}")
             else:
-                other.append(len(out))
-                out.append(word)
-        encoded = self.tokenizer.encode_batch_fast([out[i] for i in other], add_special_tokens=False)
-        for i, e in zip(other, encoded):
-            out[i] = e.ids
-        return out
+                other.append(word)
+        runs = ["\n".join(pieces[k : k + JOINED_WORDS]) for k in range(0, len(pieces), JOINED_WORDS)]
+        shown = [run.encode().decode("latin-1").translate(self.symbols) for run in runs]
+        flat, _ = self._flat([e.ids for e in self.merges.encode_batch_fast(shown, add_special_tokens=False)])
+        starts = np.flatnonzero(self.opens[flat])  # only a word's first id holds its blank
+        rest, lengths = self._encode(other)
+        return plain + other, np.concatenate([flat, rest]), np.concatenate([np.diff(starts, append=len(flat)), lengths])
 
     def _places(self, words: list[str]) -> np.ndarray:
         if len(self.place) > CACHED_WORDS:
             self._forget_rare()
         new = [w for w in words if w not in self.place]
         if new:
-            flat, lengths = self._flat(self._word_ids(new))
+            new, flat, lengths = self._new_words(new)
             first = len(self.length)
             self.start = np.concatenate([self.start, len(self.pool) + np.cumsum(lengths) - lengths])
             self.length = np.concatenate([self.length, lengths])
@@ -112,7 +117,9 @@ class ChunkedEncoder:
         coded = parts.flatten().dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64) * 2 + 1
         codes[offsets[:-1] - offsets[0]] -= 1  # the first part of a text has no blank before it
-        used, codes = np.unique(codes, return_inverse=True)
+        seen = np.zeros(2 * len(coded.dictionary), bool)
+        seen[codes] = True
+        used, codes = np.flatnonzero(seen), (np.cumsum(seen) - 1)[codes]
         words = coded.dictionary.take(pa.array(used // 2)).to_pylist()
         places = self._places([" " + w if k else w for w, k in zip(words, (used % 2).tolist())])[codes]
         lengths = self.length[places]
