@@ -68,7 +68,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.Array, most_bytes: int = 2**21) -> list[slice]:
+def slices(texts: pa.Array, most_bytes: int = 2**19) -> list[slice]:
     """Runs of neighbouring texts of about ``most_bytes`` each; a longer text is alone."""
     _, bounds = text_bytes(texts)
     out, first = [], 0
