@@ -32,7 +32,7 @@ from pricepulse.llm.chunked_bpe import ChunkedEncoder
 from pricepulse.llm.fingerprints import ragged
 
 MAGIC = b"TIDS"
-BLOCK_BYTES = 32 * 2**20
+BLOCK_BYTES = 16 * 2**20
 ROWS = 500
 #: Token ids that a reader decodes at once.
 DECODED_IDS = 2**20
@@ -101,6 +101,7 @@ def frequency_ranks(tokens: DataFrame) -> DataFrame:
     """(``id``, ``n``) of every id that occurs. One row per vocabulary entry at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # a reused worker may still hold the words of the step before
         total = np.zeros(0, np.int64)
         for whole in batches:
             for at in range(0, len(whole), ROWS):
@@ -113,12 +114,22 @@ def frequency_ranks(tokens: DataFrame) -> DataFrame:
     return tokens.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def _encoded(tokens: DataFrame, ranked: np.ndarray, wide: int) -> DataFrame:
-    """(``doc_id``, ``n_tokens``, ``control``, ``data``) of each document."""
+def _range_ends(tokens: DataFrame, parts: int) -> np.ndarray:
+    """Ids that part the documents into about equal ranges, from the id column alone."""
+    shares = [k / parts for k in range(1, parts)]
+    if not shares:
+        return np.zeros(0, np.int64)
+    ends = tokens.agg(F.percentile_approx("doc_id", shares, max(10_000, 20 * parts))).first()[0]
+    return np.array(ends or [], np.int64)
+
+
+def _encoded(tokens: DataFrame, ranked: np.ndarray, wide: int, range_ends: np.ndarray) -> DataFrame:
+    """(``doc_id``, ``n_tokens``, ``control``, ``data``, ``range``) of each document; no id is in the first range."""
     rank = np.zeros(int(ranked.max(initial=0)) + 1, np.uint32)
     rank[ranked] = np.arange(len(ranked))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()
         for whole in batches:
             for at in range(0, len(whole), ROWS):
                 batch = whole.slice(at, ROWS)
@@ -135,17 +146,19 @@ def _encoded(tokens: DataFrame, ranked: np.ndarray, wide: int) -> DataFrame:
                 bits = np.zeros(int(control_sizes.sum()) * 8, np.uint8)
                 bits[ragged((np.cumsum(control_sizes) - control_sizes) * 8, counts)] = big
                 doc_ends = np.cumsum(sizes)[np.cumsum(counts) - 1]
+                known = batch.column("doc_id").fill_null(NULL_ID).to_numpy()
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id"),
                         batch.column("n_tokens"),
                         _binary(np.packbits(bits, bitorder="little"), np.cumsum(control_sizes)),
                         _binary(data, doc_ends),
+                        pa.array(np.searchsorted(range_ends, known).astype(np.int32)),
                     ],
-                    ["doc_id", "n_tokens", "control", "data"],
+                    ["doc_id", "n_tokens", "control", "data", "range"],
                 )
 
-    return tokens.mapInArrow(run, "doc_id long, n_tokens long, control binary, data binary")
+    return tokens.mapInArrow(run, "doc_id long, n_tokens long, control binary, data binary, range int")
 
 
 def _pack(docs: list[tuple[int | None, int, bytes, bytes]], wide: int) -> bytes:
@@ -174,7 +187,7 @@ def write_token_files(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
+            for row in zip(*(column.to_pylist() for column in batch.columns[:4])):
                 if held and size + len(row[2]) + len(row[3]) > BLOCK_BYTES:
                     yield pa.RecordBatch.from_arrays([pa.array([_pack(held, wide)])], ["block"])
                     held, size = [], 0
@@ -184,9 +197,10 @@ def write_token_files(
             yield pa.RecordBatch.from_arrays([pa.array([_pack(held, wide)])], ["block"])
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Known range ends spare the sampling pass of a range partitioning, which would encode everything twice.
     blocks = (
-        _encoded(tokens, ranked, wide)
-        .repartitionByRange(parts, F.col("doc_id").asc_nulls_first())
+        _encoded(tokens, ranked, wide, _range_ends(tokens, parts))
+        .repartitionById(parts, F.col("range"))
         .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "n_tokens", "data")
         .mapInArrow(pack, "block binary")
     )
