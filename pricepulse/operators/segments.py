@@ -29,10 +29,6 @@ DISTRICT_FEATURES = [
     "n_sales", "median_price", "avg_price", "iqr_price", "new_build_rate", "freehold_rate",
     "share_flat", "share_semi", "share_detached", "share_terraced", "share_other",
 ]
-RULE_COLUMNS = [
-    "county", "district", "n_sales", "median_price", "new_build_rate", "freehold_rate",
-    "iqr_price", "share_flat", "share_detached",
-]
 # Points of a block in the exact silhouette; a task compares two blocks.
 SILHOUETTE_BLOCK = 2_000
 # k-means fits submitted at once as concurrent Spark jobs.
@@ -66,11 +62,6 @@ def price_tiles(features: DataFrame, tiles: int = 3) -> DataFrame:
     return features.withColumn("district_segment", (F.ntile(tiles).over(w) - 1).cast("int"))
 
 
-def rule_segments(features: DataFrame, tiles: int = 3) -> DataFrame:
-    """Price-tercile segments with the profile columns."""
-    return price_tiles(features, tiles).select(*RULE_COLUMNS, "district_segment")
-
-
 def _distance_sums(rows: pd.DataFrame) -> pd.DataFrame:
     """Per asking point and segment: the sum of its distances to the other block's points of that segment."""
     asking, asked = rows[rows["_asks"]], rows[~rows["_asks"]]

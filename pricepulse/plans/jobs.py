@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepulse.operators import marts, staging, trends, views
+from pricepulse.operators import history, marts, staging, trends, valuation, views
 from pricepulse.sources import tables
 
 
@@ -321,3 +321,31 @@ def current_monthly_kpis(spark, data_dir):
 def edge_months(spark, data_dir, n: int = 12, last: bool = True):
     """The first or last n months of the monthly market series."""
     return views.edge_months(marts._monthly_kpis(valid(spark, data_dir)), n, last)
+
+
+# Record history and valuations ---------------------------------------------------
+
+def distinct_sales(spark, data_dir):
+    """Distinct registrations, with their copies and the reuse of their ids."""
+    return history.distinct_sales(standardized(spark, data_dir))
+
+
+def sale_record_history(spark, data_dir):
+    """Every version of every sale record and the file months it was in force."""
+    return history.record_history(tables.read_price_paid(spark, data_dir), tables.read_updates(spark, data_dir))
+
+
+def monthly_revisions(spark, data_dir):
+    """Monthly figures as known after each change file."""
+    months = tables.read_updates(spark, data_dir).select("file_month").distinct().collect()  # one row per month
+    return history.monthly_revisions(sale_record_history(spark, data_dir), [r["file_month"] for r in months])
+
+
+def county_market_cycles(spark, data_dir):
+    """Each county's deepest fall in price level, and when it recovered."""
+    return valuation.county_market_cycles(valuation.county_levels(valid(spark, data_dir)))
+
+
+def comparable_valuations(spark, data_dir):
+    """Every valid sale against the median of comparable sales in the year before it."""
+    return valuation.comparable_valuations(valid(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepulse.functions.sampling import exact_sample
-from pricepulse.operators import segments
+from pricepulse.operators import segments, valuation
 from pricepulse.plans import jobs
 from pricepulse.session import dataset_key, state_path
 
@@ -35,8 +35,13 @@ def district_features_scaled(spark, data_dir, min_sales: int = DISTRICT_MIN_SALE
 
 
 def district_rule_segments(spark, data_dir, min_sales: int = DISTRICT_MIN_SALES):
-    """Districts cut into median-price terciles."""
-    return segments.rule_segments(_features(spark, data_dir, min_sales))
+    """The district features, with districts cut into median-price terciles."""
+    return segments.price_tiles(_features(spark, data_dir, min_sales))
+
+
+def segment_trends(spark, data_dir, min_sales: int = DISTRICT_MIN_SALES):
+    """Yearly volume, share, revenue, prices and growth of each tercile segment."""
+    return valuation.segment_trends(jobs.valid(spark, data_dir), district_rule_segments(spark, data_dir, min_sales))
 
 
 def district_silhouette(spark, data_dir, min_sales: int = DISTRICT_MIN_SALES):

@@ -1,6 +1,4 @@
--- Districts cut into median-price terciles, numbered from 0.
+-- District features, with districts cut into median-price terciles numbered from 0.
 -- uses: district_features
-SELECT county, district, n_sales, median_price, new_build_rate, freehold_rate, iqr_price,
-       share_flat, share_detached,
-       CAST(ntile(3) OVER (ORDER BY median_price, county, district) - 1 AS INTEGER) AS district_segment
+SELECT *, CAST(ntile(3) OVER (ORDER BY median_price, county NULLS FIRST, district) - 1 AS INTEGER) AS district_segment
 FROM district_features

@@ -8,10 +8,10 @@ WITH s AS (
   SELECT 'median_price', CAST(NULL AS VARCHAR), month, CAST(median_price AS DOUBLE) FROM monthly_kpis
   UNION ALL
   SELECT 'sales_volume', county, month, CAST(sales_volume AS DOUBLE)
-  FROM monthly_by_county WHERE county IS NOT NULL AND county <> ''
+  FROM monthly_by_county WHERE county IS NOT NULL
   UNION ALL
   SELECT 'median_price', county, month, CAST(median_price AS DOUBLE)
-  FROM monthly_by_county WHERE county IS NOT NULL AND county <> ''
+  FROM monthly_by_county WHERE county IS NOT NULL
 ),
 r AS (
   SELECT *, count(*) OVER (PARTITION BY series, county) AS n,
