@@ -15,11 +15,9 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _BYTE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-#: Bytes between words: ASCII white space, or everything in ASCII that is no letter.
+#: Bytes between words: ASCII white space.
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
-NO_LETTER = np.ones(256, bool)
-NO_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
@@ -80,11 +78,11 @@ def slices(texts: pa.Array, most_bytes: int = 2**19) -> list[slice]:
     return out
 
 
-def word_ranges(texts: pa.Array, between: np.ndarray = SPACE) -> tuple[Ranges, np.ndarray, np.ndarray, np.ndarray]:
+def word_ranges(texts: pa.Array) -> tuple[Ranges, np.ndarray, np.ndarray, np.ndarray]:
     """All texts' bytes with A-Z in lower case, where words start and end, and each text's first word and the last end."""
     data, bounds = text_bytes(texts)
     data = _LOWER[data]
-    inside = ~between[data]
+    inside = ~SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     before = np.zeros(len(data), bool)

@@ -15,14 +15,13 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepulse.llm.fingerprints import NO_LETTER, slices, word_ranges
-
 #: Function words of the grammar, in English, German, French and Spanish.
 THREATS = "kill hurt destroy beat burn töten umbringen tuer frapper matar golpear"
 TARGETS = "you your u he she they them him her du ihr sie dich euch tu vous toi te usted ustedes tú"
@@ -83,6 +82,12 @@ class Model:
         }
     )
 
+    @cached_property
+    def heads(self) -> set[str]:
+        """The first letters of every word that can have a weight, as many as the shortest word start has."""
+        threats = (word for word, kind in self.kinds.items() if kind == "threat")
+        return {entry[: PREFIXES[0]] for entry in (*(insult[:-1] for insult in self.insults), *threats)}
+
     def symbol(self, word: str) -> tuple[str, float]:
         """The kind and weight of a lower-case word."""
         weight = max((self.insults.get(f, 0.0) for f in features(word)), default=0.0)
@@ -92,9 +97,9 @@ class Model:
         return kind, THREAT_WEIGHT * (kind == "threat")
 
     def clause_weight(self, clause: str) -> float:
-        """The weight of all insults and threats in a clause, each scaled by the composed transducers."""
+        """The weight of all insults and threats in a lower-case clause, each scaled by the composed transducers."""
         states, total = [0] * len(GRAMMAR), 0.0
-        for word in WORD.findall(clause.lower()):
+        for word in WORD.findall(clause):
             kind, weight = self.symbol(word)
             for k, part in enumerate(GRAMMAR):
                 states[k], factor = part.step(states[k], kind)
@@ -103,6 +108,9 @@ class Model:
         return total
 
     def text_weight(self, text: str) -> float:
+        text = text.lower()
+        if not any(self.symbol(word)[1] for word in WORD.findall(text) if word[: PREFIXES[0]] in self.heads):
+            return 0.0
         return math.log1p(sum(self.clause_weight(clause) for clause in CLAUSE_END.split(text)))
 
     def score(self, weight: float) -> float:
@@ -196,31 +204,6 @@ def fit(labelled: DataFrame) -> Model:
     return Model(model.insults, *_fit_curve(weights, toxic))
 
 
-class _Finder:
-    """Finds the texts that hold any word with a weight, for whole batches at once."""
-
-    def __init__(self, model: Model):
-        entries = [*model.insults, *(word + "$" for word, kind in model.kinds.items() if kind == "threat")]
-        self.by_size: dict[tuple[str, int], np.ndarray] = {}
-        groups: dict[tuple[str, int], list[str]] = {}
-        for entry in entries:
-            groups.setdefault((entry[-1], len(entry[:-1].encode())), []).append(entry[:-1])
-        for (end, size), texts in groups.items():
-            ranges, starts, _, _ = word_ranges(pa.array(texts), np.zeros(256, bool))
-            self.by_size[end, size] = np.sort(ranges.of(starts, starts + size))
-
-    def texts_with_matches(self, texts: pa.Array) -> np.ndarray:
-        ranges, starts, ends, bounds = word_ranges(texts, NO_LETTER)
-        hit = np.zeros(len(starts) + 1, bool)
-        for (end, size), known in self.by_size.items():
-            able = np.flatnonzero(ends - starts == size if end == "$" else ends - starts >= size)
-            prints = ranges.of(starts[able], starts[able] + size)
-            at = np.minimum(np.searchsorted(known, prints), len(known) - 1)
-            hit[able[known[at] == prints]] = True
-        totals = np.concatenate([[0], np.cumsum(hit)])
-        return totals[bounds[1:]] > totals[bounds[:-1]]
-
-
 def toxicity_score(model: Model, text_col: str = "text") -> Column:
     """The score of a text column, from 0 to 1.
 
@@ -230,12 +213,6 @@ def toxicity_score(model: Model, text_col: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        finder = _Finder(model)
-        scores = np.full(len(texts), model.score(0.0))
-        for part in slices(texts):
-            rows = texts.slice(part.start, part.stop - part.start)
-            for i in np.flatnonzero(finder.texts_with_matches(rows)):
-                scores[part.start + i] = model.score(model.text_weight(rows[int(i)].as_py()))
-        return pa.array(scores)
+        return pa.array([model.score(model.text_weight(text.as_py() or "")) for text in texts], pa.float64())
 
     return score(F.col(text_col))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 
 import numpy as np
@@ -104,3 +105,13 @@ def test_toxicity_grammar_and_fit(spark):
     docs = spark.createDataFrame([(1, "such a blorp!"), (2, "calm words"), (3, None), (4, "")], SCHEMA)
     scores = {r[0]: r[1] for r in docs.select("doc_id", toxicity.toxicity_score(fitted)).collect()}
     assert scores[1] > 0.7 > 0.3 > scores[2] == scores[3] == scores[4]
+
+
+def test_toxicity_of_words_beside_any_punctuation(spark):
+    # The insults are nonsense words made up for this test.
+    model = toxicity.Model({"blorp$": 4.0, "éblor*": 4.0, "won't$": 4.0})
+    texts = ["“blorp”", "¡blorp!", "l’blorp", "a\u00a0blorp", "«BLORP»", "ÉBLORPE", "a won't", "‘kill’", "Töten…", "TÖTEN", "calm “words”"]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    scores = [r[0] for r in docs.orderBy("doc_id").select(toxicity.toxicity_score(model)).collect()]
+    assert scores == [model.score(math.log1p(model.clause_weight(t.lower()))) for t in texts]
+    assert min(scores[:-1]) > scores[-1] == model.score(0.0)
