@@ -1,7 +1,8 @@
 """Token counts under a unigram vocabulary, without building the tokens.
 
-Texts are cut at blanks, each word carrying the blank before it as a visible
-mark. An Aho-Corasick automaton lists the vocabulary entries that end at each
+Blanks become visible marks, and texts are cut before each run of them, so that
+a word carries all blanks before it and entries of several blanks can match. If
+the vocabulary has entries that go on from a word to the next, texts stay whole. An Aho-Corasick automaton lists the vocabulary entries that end at each
 character of a word, and dynamic programming keeps, for every prefix, the best
 score and how many pieces it takes. Of equally good entries that end at one
 place, the longest wins. A character that the vocabulary lacks scores 10 below the
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 
 MARK = "▁"
 CACHED_WORDS = 300_000
+LONGEST_CACHED = 200
 ROWS = 500
 
 
@@ -37,6 +39,9 @@ class PieceCounter:
         self.automaton.make_automaton()
         self.unknown = min(score for _, score in vocabulary) - 10.0
         self.known: dict[str, int] = {}
+        pieces = {piece for piece, _ in vocabulary}
+        # Without an entry for the mark, unknown characters on both sides of a cut could belong together.
+        self.cuts = (byte_fallback or MARK in pieces) and not any(MARK in piece.lstrip(MARK) for piece in pieces)
 
     def count(self, word: str) -> int:
         """Pieces of the best segmentation of one word."""
@@ -62,7 +67,9 @@ class PieceCounter:
     def counts(self, texts: pa.Array) -> np.ndarray:
         """Pieces of each text; a null text has none."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        marked = pc.replace_substring(texts, " ", " " + MARK)
+        marked = pc.replace_substring(texts, " ", MARK)
+        if self.cuts:
+            marked = pc.replace_substring_regex(marked, f"([^{MARK}]){MARK}", rf"\1 {MARK}")
         parts = pc.split_pattern(marked, " ")
         offsets = parts.offsets.to_numpy() - parts.offsets[0].as_py()
         coded = parts.flatten().dictionary_encode()
@@ -77,7 +84,9 @@ class PieceCounter:
             if first and not word.startswith(MARK):
                 word = MARK + word if word else ""
             if (size := self.known.get(word)) is None:
-                size = self.known[word] = self.count(word)
+                size = self.count(word)
+                if len(word) <= LONGEST_CACHED:
+                    self.known[word] = size
             sizes[i] = size
         return np.add.reduceat(sizes[codes], offsets[:-1]) if len(texts) else sizes
 

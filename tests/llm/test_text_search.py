@@ -75,3 +75,24 @@ def test_piece_counts_equal_the_tokenizer(spark):
     size = len(library.encode("ab").ids)
     docs = spark.createDataFrame([(1, None), (None, "ab"), (2, "")], "doc_id long, text string")
     assert {tuple(r) for r in count_pieces(docs, vocabulary, False).collect()} == {(1, 0), (None, size), (2, 0)}
+
+
+def test_pieces_of_several_blanks_equal_the_uncut_tokenizer():
+    rng = random.Random(6)
+    blanks = [(MARK * n, -1.0 - n / 8) for n in (1, 2, 3, 4, 8)]
+    words = [("<unk>", -9.0), ("a", -2.0), ("b", -2.5), ("ab", -3.0), (MARK + "a", -2.25), (MARK + "b", -4.0)]
+    texts = ["".join(rng.choice(["a", "b", "é", "\n", " " * rng.randint(1, 20)]) for _ in range(rng.randint(0, 30))) for _ in range(400)]
+    texts += ["a    b", "def a(b):\n        b = a  \n", " " * 40, ""]
+    byte_pieces = [(f"<0x{b:02X}>", -9.0) for b in range(256)]
+    over_words = [("a" + MARK + "b", -2.0), ("b" + MARK * 2, -1.5)]
+    for entries, fallback in (
+        (words + blanks, False),
+        (words + blanks + byte_pieces, True),
+        (words + blanks + over_words, False),
+        (words + blanks[1:], False),
+    ):
+        library = Tokenizer(models.Unigram(entries, 0, fallback))
+        library.pre_tokenizer = pre_tokenizers.Metaspace(split=False)
+        want = [len(library.encode(t).ids) for t in texts]
+        found = PieceCounter(tuple(entries), fallback).counts(pa.array(texts)).tolist()
+        assert found == want, [x for x in zip(texts, found, want) if x[1] != x[2]][:5]
