@@ -149,5 +149,10 @@ def piece_vocabulary() -> list[tuple[str, float]]:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pieces of the 32k vocabulary every document takes."""
+    """How many pieces every document takes in the best split by the 32k vocabulary's order.
+
+    The vocabulary comes from a BPE model without piece probabilities. Scores
+    made up from its order stand in for them, so the counts are near those of
+    the model's own tokenizer, mostly a few percent higher, but not equal.
+    """
     return unigram_counts.count_pieces(read_documents(spark, data_dir), piece_vocabulary())
