@@ -1,7 +1,7 @@
-"""Removal of long byte strings that occur more than once, by prefix doubling.
+"""Removal of long byte strings that occur more than once, by fingerprints of growing length.
 
 A window of ``threshold`` bytes is a duplicate if the same bytes start
-anywhere else. Ranking every byte position at every doubling would sort the
+anywhere else. Ranking every byte position at every length would sort the
 corpus many times over, so positions are thinned first without losing any:
 every window is represented by one anchor inside it, chosen by content alone,
 so equal windows have equal anchors at equal offsets. Spark groups anchors by
