@@ -1,7 +1,7 @@
 """Benchmark decontamination by greedy string tiling.
 
 A document is compared with a benchmark item when they share a run of
-``least`` words. The longest common run of words is marked in both, then the
+``least`` words, or all words of a shorter item. The longest common run of words is marked in both, then the
 next longest among unmarked words, down to ``least`` words; Karp-Rabin
 fingerprints of whole runs find each length without comparing words one by
 one. The marked share of the item is its coverage, whatever the order of its
@@ -61,14 +61,13 @@ def tile(text: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int, int,
 
 
 class _Items:
-    """Benchmark items with their runs of ``least`` words, ready to be found in documents."""
+    """Benchmark items of at least ``least`` words with their runs of so many, ready to be found in documents."""
 
     def __init__(self, ids: list, texts: list[str | None], least: int):
         self.ids, self.least = ids, least
         hashes, self.bounds = words(pa.array(texts, pa.large_string()))
         self.words = hashes
         seeds, bounds = shingles(hashes, self.bounds, least)
-        # Shorter items have one seed of all their words, which no longer text shares.
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.owner = seeds[order], np.repeat(np.arange(len(ids)), np.diff(bounds))[order]
 
@@ -81,11 +80,10 @@ class _Items:
         gaps = np.flatnonzero(np.diff(inside) > 1) + 1
         near = np.insert(text[inside], gaps, np.arange(1, len(gaps) + 1, dtype=np.uint64))
         own = self.words[self.bounds[item] : self.bounds[item + 1]]
-        tiles = tile(near, own, min(self.least, len(own)))
+        tiles = tile(near, own, self.least)
         return sum(t[2] for t in tiles) / len(own), len(tiles), max((t[2] for t in tiles), default=0)
 
-    def search(self, texts: pa.Array, threshold: float) -> Iterator[tuple]:
-        hashes, bounds = words(texts)
+    def search(self, hashes: np.ndarray, bounds: np.ndarray, threshold: float) -> Iterator[tuple]:
         seeds, seed_bounds = shingles(hashes, bounds, self.least)
         first = np.searchsorted(self.seeds, seeds, "left")
         count = np.searchsorted(self.seeds, seeds, "right") - first
@@ -104,6 +102,13 @@ class _Items:
                 yield d, self.ids[i], share, n, longest
 
 
+def _by_width(ids: list, texts: list[str], least: int) -> list[_Items]:
+    """The items with words, those of fewer than ``least`` words apart by their number."""
+    widths = np.minimum(np.diff(words(pa.array(texts, pa.large_string()))[1]), least)
+    groups = [(int(width), np.flatnonzero(widths == width)) for width in np.unique(widths[widths > 0])]
+    return [_Items([ids[i] for i in at], [texts[i] for i in at], width) for width, at in groups]
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -115,8 +120,8 @@ def contaminated(
     """Pairs of a document and a benchmark item whose words it covers to at least ``threshold``.
 
     Returns the document's id, ``item_id``, ``coverage``, ``n_tiles`` and
-    ``longest`` (words). Items of fewer than ``least`` words are found only in
-    texts of exactly these words. Null, empty and blank texts match nothing;
+    ``longest`` (words). Items of fewer than ``least`` words are found where
+    all their words stand in a row. Null, empty and blank texts match nothing;
     rows without an id are compared too; repeated rows give repeated pairs. An
     empty table on either side gives no pairs. Benchmarks of any size work:
     they are compared in blocks of about 16 MB, each with every document.
@@ -130,11 +135,12 @@ def contaminated(
 
     def search(ids: list, texts: list[str]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = _Items(ids, texts, least)
+            known = _by_width(ids, texts, least)
             for batch in batches:
                 for part in slices(batch.column(1)):
                     some = batch.slice(part.start, part.stop - part.start)
-                    if found := list(known.search(some.column(1), threshold)):
+                    hashes, bounds = words(some.column(1))
+                    if found := [pair for items in known for pair in items.search(hashes, bounds, threshold)]:
                         at, *columns = zip(*found)
                         yield pa.RecordBatch.from_arrays(
                             [some.column(0).take(pa.array(at)), *map(pa.array, columns)],

@@ -114,7 +114,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that hold at least half of a benchmark item's words in runs of five or more."""
+    """Documents that hold at least half of a benchmark item's words in runs of five or more, or all of a shorter one."""
     return decontamination.contaminated(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 

@@ -58,6 +58,14 @@ def test_reordered_and_odd_texts(spark):
     assert contaminated(docs, bench.limit(0)).count() == 0 and contaminated(docs.limit(0), bench).count() == 0
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    rows = [(1, "so the answer is Forty Two again, forty two"), (2, "forty two"), (3, "forty and two"), (4, "forty"), (5, "a b c d e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "forty two"), (8, "b c d e"), (9, "a b c d e f"), (10, " ")], "item_id long, text string")
+    found = [tuple(r) for r in contaminated(docs, bench).collect()]
+    assert sorted(found) == [(1, 7, 1.0, 1, 2), (2, 7, 1.0, 1, 2), (5, 8, 1.0, 1, 4), (5, 9, 1.0, 1, 6)]
+
+
 def test_piece_counts_equal_the_tokenizer(spark):
     rng = random.Random(4)
     pieces = {MARK, "a", "b", "ab", "ba", "aab", MARK + "a", MARK + "ab", "abab", "c", "é"}
