@@ -78,10 +78,11 @@ def slices(texts: pa.Array, most_bytes: int = 2**19) -> list[slice]:
     return out
 
 
-def word_ranges(texts: pa.Array) -> tuple[Ranges, np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' bytes with A-Z in lower case, where words start and end, and each text's first word and the last end."""
+def word_ranges(texts: pa.Array, fold_case: bool = True) -> tuple[Ranges, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' bytes, A-Z in lower case if wanted, where words start and end, and each text's first word and the last end."""
     data, bounds = text_bytes(texts)
-    data = _LOWER[data]
+    if fold_case:
+        data = _LOWER[data]
     inside = ~SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepulse.llm import (
+    centroid_clusters,
     decontamination,
     exact_dedup,
+    filter_audit,
     line_dedup,
     near_dedup,
     repeated_passages,
@@ -156,3 +158,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     the model's own tokenizer, mostly a few percent higher, but not equal.
     """
     return unigram_counts.count_pieces(read_documents(spark, data_dir), piece_vocabulary())
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable embeddings in 16 clusters after three moves of their centroids."""
+    return centroid_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"), k=16, rounds=3)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from every language, in all 120 orders."""
+    return filter_audit.audit_filters(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
