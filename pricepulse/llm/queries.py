@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepulse.llm import (
+    bpe_automaton,
     centroid_clusters,
     decontamination,
     exact_dedup,
@@ -168,3 +169,9 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of five filters removes from every language, in all 120 orders."""
     return filter_audit.audit_filters(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    coded = bpe_automaton.encode_and_decode(read_documents(spark, data_dir), default_tokenizer_json())
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
