@@ -125,7 +125,7 @@ def market_refresh(spark, data_dir):
         tables.read_price_paid(spark, data_dir), tables.read_updates(spark, data_dir))))
     # Everything below reads the merged snapshot as its sale table.
     current = f"{root}/current"
-    step("load", "current_sales", lambda: _publish(spark.read.parquet(f"{root}/raw/price_paid_current"), current))
+    step("load", "current_sales", lambda: _publish(tables.read_stored(spark, root, "raw", "price_paid_current"), current))
     data_dir = current
     step("stage", "sales_quality_report", store("staging", "sales_quality_report",
                                                 lambda: jobs.sales_quality_report(spark, data_dir)))
@@ -146,7 +146,7 @@ def market_refresh(spark, data_dir):
         step("forecast", name, store("forecast", name, lambda n=name: getattr(forecasts, n)(spark, data_dir)))
 
     def export_stored() -> DataFrame:
-        builders = [(name, (lambda n=name: spark.read.parquet(f"{root}/mart/{n}")))
+        builders = [(name, (lambda n=name: tables.read_stored(spark, root, "mart", n)))
                     for name, _ in dashboard_marts(spark)]
         return exports.export_marts(spark, f"{root}/exports", builders)
 

@@ -5,7 +5,7 @@ WITH d AS (
 r AS (
   SELECT *, trim(transaction_id, {ws}) AS uid,
          row_number() OVER (PARTITION BY trim(transaction_id, {ws})
-           ORDER BY file_month DESC NULLS LAST, received_at DESC NULLS LAST, transaction_id DESC NULLS LAST,
+           ORDER BY file_month DESC NULLS LAST, received_at DESC NULLS LAST, record_status = 'D' DESC, transaction_id DESC NULLS LAST,
                     price DESC NULLS LAST, date_of_transfer DESC NULLS LAST, property_type DESC NULLS LAST,
                     old_new DESC NULLS LAST, duration DESC NULLS LAST, town_city DESC NULLS LAST,
                     district DESC NULLS LAST, county DESC NULLS LAST, ppd_category_type DESC NULLS LAST,

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepulse.schema import RAW_COLUMNS, RAW_SCHEMA
 from pricepulse.session import dataset_key
+from pricepulse.sources import versions
 
 PRICE_PAID = "price_paid"
 PRICE_PAID_UPDATES = "price_paid_updates"
@@ -63,31 +66,35 @@ def raw_table_check(spark: SparkSession, name: str = PRICE_PAID) -> DataFrame:
     )
 
 
-def materialize(df: DataFrame, root: str, layer: str, name: str, partition_by: list[str] | None = None,
+def materialize(df: DataFrame, root: str, layer: str, name: str, partition_by: Sequence[str] = (),
                 analyze: bool = False) -> str:
-    """Replace the stored table ``layer.name`` under ``root`` whole and
-    register it in the catalog; optionally collect table statistics.
-
-    The database is ``layer`` and a key of ``root``, so tables of different
-    roots never replace each other.
+    """Store ``df`` as the new version of the table ``layer.name`` under
+    ``root`` and return its location; optionally collect table statistics.
 
-    The table is external (explicit path), so a rerun overwrites the same
-    folder without tripping over an existing location.
+    The catalog holds a table for each version and a view with the plain name
+    in a database of ``layer`` and a key of ``root``, so tables of different
+    roots never replace each other. The view moves to the new version in one
+    step, after everything else has succeeded.
     """
     spark = df.sparkSession
-    path = f"{root.rstrip('/')}/{layer}/{name}"
+    location = versions.publish(df, table_folder(root, layer, name), partition_by=partition_by)
     database = f"{layer}_{dataset_key(root)}"
-    if partition_by:  # one task per value, or every task would write a file for every value
-        df = df.repartition(*partition_by)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    version = f"{database}.{name}_{location.rsplit('/', 1)[1]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    spark.catalog.createTable(version, path=location, source="parquet")
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {database}.{name}")
+        spark.sql(f"MSCK REPAIR TABLE {version}")
     if analyze:
-        spark.sql(f"ANALYZE TABLE {database}.{name} COMPUTE STATISTICS")
-    return path
+        spark.sql(f"ANALYZE TABLE {version} COMPUTE STATISTICS")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {version}")
+    return location
+
+
+def table_folder(root: str, layer: str, name: str) -> str:
+    """The folder with all versions of a stored table."""
+    return f"{root.rstrip('/')}/{layer}/{name}"
+
+
+def read_stored(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
+    """The newest complete version of a stored table."""
+    return versions.read_version(spark, table_folder(root, layer, name))
