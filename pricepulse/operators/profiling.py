@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,10 +86,10 @@ def profile_categories(raw: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
     pairs = [(c, f"`{c}`") for c in columns]
     long = raw.selectExpr(_stack(pairs) + " AS (column_name, value)").filter(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    return counts.select(
-        "column_name", "value", "n",
-        F.count(F.lit(1)).over(Window.partitionBy("column_name")).cast("bigint").alias("n_distinct"),
-    ).orderBy("column_name", F.desc("n"), "value")
+    # Counted and joined back: a window would bring all values of a column into one task.
+    distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
+    found = counts.join(distinct, "column_name").select("column_name", "value", "n", "n_distinct")
+    return found.orderBy("column_name", F.desc("n"), "value")
 
 
 def property_type_counts(raw: DataFrame, k: int | None = 10) -> DataFrame:

@@ -3,14 +3,14 @@ rule-based stand-ins, silhouette scores and segment profiles.
 
 District tables have one row per district, a number fixed by geography, not
 by the volume of sales; the silhouette over them is exact and computed block
-by block. Sales segments run MLlib k-means
-over every modelling row and score candidate k with MLlib's distributed
-silhouette, which is linear in the rows.
+by block. Sale segments come from MLlib k-means over the distinct feature
+combinations, each weighted by its sales, and candidate k are scored with MLlib's
+silhouette in time linear in the points.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -18,8 +18,8 @@ import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepulse.functions.quantiles import price_measures
@@ -184,28 +184,47 @@ def district_vectors(scaled: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol="features").transform(scaled)
 
 
-def sale_vectors(model_rows: DataFrame) -> DataFrame:
-    """Scaled log price and flags plus one-hot type, tenure and county: the
-    sale clustering space. Scaling uses population moments like the district
-    features; category slots are indexed by frequency."""
-    num = ["log_price", "is_new_build", "is_freehold"]
-    cats = ["property_type", "duration", "county"]
-    prepared = model_rows
-    for c in num:
-        prepared = prepared.withColumn(f"_d_{c}", F.col(c).cast("double"))
-    assembler = VectorAssembler(inputCols=[f"_d_{c}" for c in num], outputCol="_num")
-    stages = [assembler]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_i", handleInvalid="keep") for c in cats]
-    encoder = OneHotEncoder(inputCols=[f"_{c}_i" for c in cats], outputCols=[f"_{c}_v" for c in cats],
-                            dropLast=False)
-    scaler = StandardScaler(inputCol="_num", outputCol="_num_z", withMean=True, withStd=True)
-    final = VectorAssembler(inputCols=["_num_z"] + [f"_{c}_v" for c in cats], outputCol="features")
-    pipeline = Pipeline(stages=[*stages, scaler, *indexers, encoder, final]).fit(prepared)
-    return pipeline.transform(prepared)
+SALE_NUMBERS = ["log_price", "is_new_build", "is_freehold"]
+SALE_CODES = ["property_type", "duration", "county"]
 
 
-def fit_kmeans(vectors: DataFrame, k: int, seed: int, max_iter: int = 50):
-    return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="segment").fit(vectors)
+def sale_points(model_rows: DataFrame) -> DataFrame:
+    """The distinct combinations of clustering features, and how many sales share each (``n``)."""
+    return model_rows.groupBy(*SALE_NUMBERS, *SALE_CODES).agg(F.count(F.lit(1)).cast("double").alias("n"))
+
+
+def sale_vectors(points: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``features``, the sale clustering space, to points or sales.
+
+    Log price and flags are scaled to mean 0 and unit population deviation over
+    all sales; type, tenure and county are one-hot.
+    """
+    weight = F.sum("n")
+    means = {c: F.sum(F.col("n") * F.col(c)) / weight for c in SALE_NUMBERS}
+    squares = {c: F.sum(F.col("n") * F.col(c) * F.col(c)) / weight for c in SALE_NUMBERS}
+    moments = points.agg(
+        *(means[c].alias(f"m_{c}") for c in SALE_NUMBERS),
+        *(F.sqrt(F.greatest(squares[c] - means[c] * means[c], F.lit(0.0))).alias(f"d_{c}") for c in SALE_NUMBERS),
+    ).first()
+    indexer = StringIndexer(inputCols=SALE_CODES, outputCols=[f"_{c}_i" for c in SALE_CODES], handleInvalid="keep",
+                            stringOrderType="alphabetAsc")
+    encoder = OneHotEncoder(inputCols=[f"_{c}_i" for c in SALE_CODES], outputCols=[f"_{c}_v" for c in SALE_CODES], dropLast=False)
+    numbers = [f"_z_{c}" for c in SALE_NUMBERS]
+    assembler = VectorAssembler(inputCols=[*numbers, *(f"_{c}_v" for c in SALE_CODES)], outputCol="features")
+    fitted = Pipeline(stages=[indexer, encoder, assembler]).fit(_scaled(points, moments))
+    return lambda df: fitted.transform(_scaled(df, moments))
+
+
+def _scaled(df: DataFrame, moments: Row) -> DataFrame:
+    for c in SALE_NUMBERS:
+        mean, deviation = moments[f"m_{c}"] or 0.0, moments[f"d_{c}"] or 1.0
+        df = df.withColumn(f"_z_{c}", (F.col(c) - mean) / deviation)
+    return df
+
+
+def fit_kmeans(vectors: DataFrame, k: int, seed: int, max_iter: int = 50, weight: str | None = None):
+    kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="segment")
+    return (kmeans.setWeightCol(weight) if weight else kmeans).fit(vectors)
 
 
 def select_k(
@@ -215,18 +234,22 @@ def select_k(
     restarts: int = 3,
     seed: int = 42,
     exact_features: Sequence[str] | None = None,
+    weight: str | None = None,
 ) -> tuple[DataFrame, object]:
     """Fit k-means for each candidate k with ``restarts`` seeds; keep, per k,
     the restart with the lowest within-segment cost, and score it by
     silhouette. With ``exact_features`` the silhouette is the exact Euclidean
     one over those columns; otherwise MLlib's linear-time silhouette on
-    squared distances. Returns the table of candidates (best marked) and the
+    squared distances. A row counts as often as its ``weight`` column says,
+    which the exact silhouette does not support. Returns the table of candidates (best marked) and the
     chosen model. Candidates that need more points than there are are
     skipped; with fewer than three points every point forms one segment, and
     the model is None."""
     rows = []
     models = {}
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="segment")
+    if weight:
+        evaluator = evaluator.setWeightCol(weight)
     n_points = vectors.count()
     schema = "k int, seed int, within_cost double, silhouette double"
     # A silhouette needs at least two segments and a point outside each.
@@ -238,7 +261,7 @@ def select_k(
     # driver threads lets them share the cluster instead of queueing.
     grid = [(k, seed + r) for k in usable for r in range(restarts)]
     with ThreadPoolExecutor(max_workers=min(MAX_PARALLEL_FITS, len(grid))) as pool:
-        fitted = list(pool.map(lambda ks: (ks[0], ks[1], fit_kmeans(vectors, ks[0], ks[1])), grid))
+        fitted = list(pool.map(lambda ks: (ks[0], ks[1], fit_kmeans(vectors, ks[0], ks[1], weight=weight)), grid))
     best: dict[int, tuple[float, int, object]] = {}
     for k, used_seed, model in fitted:
         cost = model.summary.trainingCost

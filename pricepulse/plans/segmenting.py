@@ -123,15 +123,18 @@ def district_segments(spark, data_dir, min_sales: int = DISTRICT_MIN_SALES):
 
 def transaction_segments(spark, data_dir, restarts: int = 10):
     """Every modelling row with a k-means sale segment; k chosen from
-    4-10 by the linear-time silhouette."""
+    4-10 by the linear-time silhouette. The fits run over distinct feature
+    combinations, weighted by their sales."""
     rows = jobs.model_dataset(spark, data_dir).select(*SAMPLE_COLUMNS)
-    vectors = segments.sale_vectors(rows).cache()
-    table, model = segments.select_k(spark, vectors, SALE_K, restarts=restarts)
+    points = segments.sale_points(rows)
+    vectorized = segments.sale_vectors(points)
+    vectors = vectorized(points).select("features", "n").cache()
+    table, model = segments.select_k(spark, vectors, SALE_K, restarts=restarts, weight="n")
     vectors.unpersist()
     if model is None:
         return rows.select(*SAMPLE_COLUMNS, F.lit(0).alias("segment_id"), F.lit(1).alias("k"))
     k = table.filter("chosen").first()["k"]
-    labelled = model.transform(vectors)
+    labelled = model.transform(vectorized(rows))
     return labelled.select(*SAMPLE_COLUMNS, F.col("segment").cast("int").alias("segment_id"), F.lit(int(k)).alias("k"))
 
 
