@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepulse.session import ensure_checkpoint_dir
@@ -23,16 +23,25 @@ from pricepulse.session import ensure_checkpoint_dir
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _COLUMNS = ["h1", "h2", "doc_id", "pos"]
-_SCHEMA = "h1 long, h2 long, doc_id long, pos int, n_docs int"
+_SCHEMA = "h1 long, h2 long, doc_id long, pos long, n_docs int"
+#: A line's place is its number in these bits, then 32 bits of its text's hash, which tell rows with one id apart.
+LINE_BITS = 31
 #: Values of ``n_docs`` beside a count: a line to drop, and one that waits for its count.
 DROP, OPEN = 0, -1
 
 
+def _text_hash(text: Column) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(2**32))
+
+
 def line_hashes(docs: DataFrame, min_chars: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """A 128-bit hash, document and position of every line whose key has ``min_chars`` characters."""
+    """A 128-bit hash, document and place of every line whose key has ``min_chars`` characters."""
     lines = docs.filter(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line")
+        F.col(id_col).cast("long").alias("doc_id"),
+        _text_hash(F.col(text_col)).alias("_text"),
+        F.posexplode(F.split(text_col, "\n")).alias("_line", "line"),
     )
+    lines = lines.withColumn("pos", F.shiftleft("_text", LINE_BITS) + F.col("_line"))
     key = F.translate(F.btrim("line", F.lit(BLANKS)), UPPER, LOWER)
     return (
         lines.withColumn("key", key)
@@ -107,7 +116,7 @@ class _Marker:
 def _mark(batches: Iterator[pa.RecordBatch], min_docs: int) -> Iterator[pa.RecordBatch]:
     marker = _Marker(min_docs)
     names = [part.split()[0] for part in _SCHEMA.split(", ")]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32()]
 
     def batch_of(found: list[tuple]) -> pa.RecordBatch:
         columns = [np.concatenate(values) for values in zip(*found)]
@@ -147,7 +156,7 @@ def repeated_lines(lines: DataFrame, min_docs: int) -> DataFrame:
 
 
 def keep_bitmaps(dropped: DataFrame) -> DataFrame:
-    """(``doc_id``, ``keep``): one bit per line, zlib-compressed; lines past the last dropped one have none."""
+    """(``doc_id``, ``_text``, ``keep``): one bit per line, zlib-compressed; lines past the last dropped one have none."""
 
     @F.udf("binary", useArrow=False)
     def pack(positions: list[int]) -> bytes:
@@ -155,7 +164,9 @@ def keep_bitmaps(dropped: DataFrame) -> DataFrame:
         keep[positions] = 0
         return zlib.compress(np.packbits(keep).tobytes())
 
-    return dropped.groupBy("doc_id").agg(F.collect_list("pos").alias("_pos")).select("doc_id", pack("_pos").alias("keep"))
+    line = F.col("pos").bitwiseAND(2**LINE_BITS - 1).cast("int")
+    lines = dropped.groupBy("doc_id", F.shiftright("pos", LINE_BITS).alias("_text")).agg(F.collect_list(line).alias("_lines"))
+    return lines.select("doc_id", "_text", pack("_lines").alias("keep"))
 
 
 def kept_lines(text: str | None, keep: bytes | None) -> tuple[str, int, int]:
@@ -177,11 +188,13 @@ def drop_repeated_lines(
     case. A line of ``min_chars`` characters in at least ``min_docs`` documents
     stays only in the one with the largest id, as often as it stands there. A
     null or empty text is one empty line. Rows without an id are returned
-    unchanged and do not count; rows that repeat an id count as one document.
+    unchanged and do not count; rows that repeat an id count as one
+    document, but each keeps its own lines.
     An empty table gives an empty result; other columns are ignored.
     """
     bitmaps = keep_bitmaps(repeated_lines(line_hashes(docs, min_chars, id_col, text_col), min_docs))
-    joined = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).join(bitmaps, "doc_id", "left")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col, _text_hash(F.col(text_col)).alias("_text"))
+    joined = texts.join(bitmaps, ["doc_id", "_text"], "left").select("doc_id", text_col, "keep")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -47,6 +47,12 @@ def test_lines_of_odd_tables(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_rows_with_one_id_keep_their_own_lines(spark):
+    rows = [(1, "shared line of text\nonly here in this one"), (1, "lone line of this row\nshared line of text"), (2, "shared line of text")]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), 5, 2).collect()
+    assert sorted((r[0], r["kept_text"]) for r in found) == [(1, "lone line of this row"), (1, "only here in this one"), (2, "shared line of text")]
+
+
 def plain_cut(rows, size):
     seen = {}
     for _, text in rows:
