@@ -128,8 +128,7 @@ def held_out() -> Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     """A model fitted on the labelled documents that are not held out."""
-    known = labels.select("doc_id", "toxic").filter(~held_out())
-    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit(docs, labels.filter(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,20 +179,21 @@ def _weights(sample: DataFrame, model: Model) -> Column:
     return weigh(sample["text"])
 
 
-def fit(labelled: DataFrame) -> Model:
-    """Learn from rows of (id, ``text``, ``toxic`` 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn from the texts of ``docs`` whose ids ``labels`` marks ``toxic`` 0 or 1.
 
-    About ``FIT_TOXIC`` and ``FIT_CLEAN`` rows at most, chosen by a hash of the
-    id, are used, repeated texts once; rows without a label are not. The
-    lexicon grows in turns, each from the toxic rows in which the one before
+    About ``FIT_TOXIC`` and ``FIT_CLEAN`` labels at most, chosen by a hash of the
+    id, are used, repeated texts once. They are chosen before any text is read.
+    The lexicon grows in turns, each from the toxic rows in which the one before
     found nothing, which brings out the words of rarer languages. Without
     toxic rows it is empty and only threats score.
     """
-    rows = labelled.filter("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    marks = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sizes = {r["toxic"]: r["n"] for r in marks.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     part = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(10**6)) / 1e6
     share = F.when(F.col("toxic") == 1, FIT_TOXIC / max(sizes.get(1, 1), 1)).otherwise(FIT_CLEAN / max(sizes.get(0, 1), 1))
-    sample = rows.filter(part < share).select("text", "toxic").dropDuplicates().checkpoint()
+    chosen = F.broadcast(marks.filter(part < share))  # about FIT_TOXIC + FIT_CLEAN pairs of numbers
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").dropDuplicates().checkpoint()
     model, missed = Model({}), sample
     while more := _lexicon(missed):
         model = Model(more | model.insults)

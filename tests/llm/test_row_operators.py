@@ -101,7 +101,8 @@ def test_toxicity_grammar_and_fit(spark):
     assert model.clause_weight("somebody said a blorp") == plain * toxicity.REPORTED
     assert model.clause_weight("nothing here") == 0
     rows = [(i, f"text {i} with {'blorp' if i % 5 == 0 else 'calm'} words", int(i % 5 == 0)) for i in range(200)]
-    fitted = toxicity.fit(spark.createDataFrame(rows, SCHEMA + ", toxic int"))
+    docs = spark.createDataFrame(rows, SCHEMA + ", toxic int")
+    fitted = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
     docs = spark.createDataFrame([(1, "such a blorp!"), (2, "calm words"), (3, None), (4, "")], SCHEMA)
     scores = {r[0]: r[1] for r in docs.select("doc_id", toxicity.toxicity_score(fitted)).collect()}
     assert scores[1] > 0.7 > 0.3 > scores[2] == scores[3] == scores[4]
