@@ -20,6 +20,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +95,7 @@ class Gadgets:
         self.state_uses[behind] -= 1
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Automaton:
     """Tables by token id, by state and column, and by trie node; the start is state 0 and node 0."""
 
@@ -257,6 +258,12 @@ class AutomatonEncoder(WordCache):
         return closed + other, np.concatenate([flat, rest]), np.concatenate([counts, sizes])
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(automaton: Automaton, tokenizer_json: str) -> AutomatonEncoder:
+    """One encoder for all tasks of a worker, which keeps the words that come back."""
+    return AutomatonEncoder(automaton, tokenizer_json)
+
+
 def encode_and_decode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, ``n_tokens``, ``ids``, ``decoded``) of every row: its token ids and the text that they give back.
 
@@ -269,7 +276,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_i
     shared = docs.sparkSession.sparkContext.broadcast(compile_automaton(tokenizer_json))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = AutomatonEncoder(shared.value, tokenizer_json)
+        encoder = shared_encoder(shared.value, tokenizer_json)
         for batch in batches:
             for rows in slices(batch.column(1)):
                 ids, counts = encoder.encode(batch.column(1)[rows])

@@ -10,20 +10,14 @@ whole text to the tokenizer.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from pricepulse.llm.fingerprints import ragged
 
 CACHED_WORDS = 300_000
-JOINED_WORDS = 5_000
-#: Never part of a contraction, so a run of them after letters is cut off as one piece.
-MARKS = ".,;:!?"
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
 BLANK_RUN = f"{_WHITE} (?:{_WHITE}|$)"
 
@@ -105,47 +99,3 @@ class WordCache(ABC):
             ids = np.insert(ids, np.repeat(np.cumsum(counts)[odd], sizes), whole)
             counts[odd] = sizes
         return ids, counts
-
-
-class ChunkedEncoder(WordCache):
-    """Leaves words seen for the first time to the tokenizer's own library."""
-
-    def __init__(self, tokenizer_json: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.merges = Tokenizer(self.tokenizer.model)
-        self.merges.pre_tokenizer = WhitespaceSplit()
-        self.symbols = {b: c for b, c in byte_symbols().items() if b != ord("\n")}  # line feeds part the pieces
-        blank = self.symbols[ord(" ")]
-        size = self.tokenizer.get_vocab_size()
-        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith(blank) for i in range(size)], bool)
-
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and how many each text has."""
-        return self._flat([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-
-    @staticmethod
-    def _flat(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
-
-    def _new_words(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The words in another order, all their ids, and how many each word has.
-
-        A blank, letters, then marks are pieces of their own and go straight to
-        the merges, many words at once; other words go to the whole tokenizer.
-        """
-        plain, pieces, other = [], [], []
-        for word in words:
-            letters = word.rstrip(MARKS)
-            if letters[:1] == " " and letters[1:].isalpha():
-                plain.append(word)
-                pieces.append(letters if len(letters) == len(word) else f"{letters}\n{word[len(letters) :]}")
-            else:
-                other.append(word)
-        runs = ["\n".join(pieces[k : k + JOINED_WORDS]) for k in range(0, len(pieces), JOINED_WORDS)]
-        shown = [run.encode().decode("latin-1").translate(self.symbols) for run in runs]
-        flat, _ = self._flat([e.ids for e in self.merges.encode_batch_fast(shown, add_special_tokens=False)])
-        starts = np.flatnonzero(self.opens[flat])  # only a word's first id holds its blank
-        rest, lengths = self._encode(other)
-        return plain + other, np.concatenate([flat, rest]), np.concatenate([np.diff(starts, append=len(flat)), lengths])

@@ -17,10 +17,8 @@ ascending document order. A block file is, in little-endian:
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepulse.llm.chunked_bpe import ChunkedEncoder
+from pricepulse.llm.bpe_automaton import compile_automaton, shared_encoder
 from pricepulse.llm.fingerprints import ragged
 
 MAGIC = b"TIDS"
@@ -41,12 +39,6 @@ NULL_ID = -(2**63)
 WIDE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> ChunkedEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return ChunkedEncoder(tokenizer_json)
-
-
 def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     """A binary column of consecutive byte ranges that stop at ``ends``."""
     offsets = np.concatenate([[0], ends]).astype(np.int64)
@@ -68,8 +60,10 @@ def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """(``doc_id``, ``n_tokens``, ``ids``): low bytes of all ids, then their higher bytes, of each text and an end id."""
 
+    shared = docs.sparkSession.sparkContext.broadcast(compile_automaton(tokenizer_json))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = shared_encoder(shared.value, tokenizer_json)
         for whole in batches:
             for at in range(0, len(whole), ROWS):
                 batch = whole.slice(at, ROWS)
@@ -101,7 +95,7 @@ def frequency_ranks(tokens: DataFrame) -> DataFrame:
     """(``id``, ``n``) of every id that occurs. One row per vocabulary entry at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _encoder.cache_clear()  # a reused worker may still hold the words of the step before
+        shared_encoder.cache_clear()  # a reused worker may still hold the words of the step before
         total = np.zeros(0, np.int64)
         for whole in batches:
             for at in range(0, len(whole), ROWS):
@@ -129,7 +123,7 @@ def _encoded(tokens: DataFrame, ranked: np.ndarray, wide: int, range_ends: np.nd
     rank[ranked] = np.arange(len(ranked))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _encoder.cache_clear()
+        shared_encoder.cache_clear()
         for whole in batches:
             for at in range(0, len(whole), ROWS):
                 batch = whole.slice(at, ROWS)
