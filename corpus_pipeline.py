@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, tables folder) and returns a DataFrame, which
 ``run`` writes as Parquet and hands to the next stage. All but the last keep
-the columns of ``documents``.
+the columns of ``documents``. Stages set the session's Arrow batches to ``BATCH_ROWS``
+rows, which changes no result.
 """
 
 from __future__ import annotations
@@ -16,20 +17,31 @@ from pricepulse.session import ensure_checkpoint_dir
 from pricepulse.sources.tables import read_table
 
 
+#: Rows that Spark hands to Python at once. Texts are long, and the usual 10,000 fill an executor's memory beside its heap.
+BATCH_ROWS = 500
+
+
+def _short_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
+    _short_batches(spark)
     model = queries.toxicity_model(queries.read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
     return docs.filter(toxicity.toxicity_score(model) < queries.TOXIC_FROM)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, and all documents without an id."""
+    _short_batches(spark)
     dropped = near_dedup.near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that do not hold half of any benchmark item."""
+    _short_batches(spark)
     found = decontamination.contaminated(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
@@ -48,6 +60,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the token-id files and return what they hold for each document."""
+    _short_batches(spark)
     path = scratch_path(spark, "pipeline-token-ids")
     token_files.write_token_files(docs, path, queries.default_tokenizer_json())
     return token_files.read_token_files(spark, path, with_ids=False)
