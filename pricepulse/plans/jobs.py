@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepulse.operators import history, marts, staging, trends, valuation, views
+from pricepulse.operators import history, marts, shifts, staging, trends, valuation, views
 from pricepulse.sources import tables
 
 
@@ -349,3 +349,8 @@ def county_market_cycles(spark, data_dir):
 def comparable_valuations(spark, data_dir):
     """Every valid sale against the median of comparable sales in the year before it."""
     return valuation.comparable_valuations(valid(spark, data_dir))
+
+
+def county_market_shifts(spark, data_dir):
+    """Phases of each county's price trend, with price and growth before and after every shift."""
+    return shifts.market_shifts(monthly_by_county(spark, data_dir))

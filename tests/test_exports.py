@@ -91,3 +91,16 @@ def test_lenient_typing_of_an_export(spark, scratch_dir):
         (dt.date(2016, 1, 1), None, ""), (dt.date(2017, 6, 1), 12.5, "a"), (None, None, "b"), (None, -3.0, None),
     ]
     assert exports.read_export(spark, scratch_dir, "never_written").count() == 0
+
+
+def test_merged_exports_of_changed_columns(spark, scratch_dir):
+    # Made-up exports: one lacks a column, one has another column more and a value of the wrong type.
+    old = spark.createDataFrame([("A", "12.0", None), ("", "7", "x")], "county string, n string, gone string")
+    new = spark.createDataFrame([(None, "<5", "2.5"), ("B", "1.5", "high")], "county string, n string, price string")
+    folders = {2004: exports.write_csv(old, scratch_dir, "old"), 2014: exports.write_csv(new.select("price", "n", "county"), scratch_dir, "new")}
+    schema = spark.createDataFrame([], "county string, n bigint, price double").schema
+    merged = exports.merge_exports(spark, folders, schema)
+    assert merged.schema[1:4] == schema[0:3]
+    rows = {(r["export_year"], r["county"], r["n"], r["price"], tuple(v["column"] for v in r["untyped"])) for r in merged.collect()}
+    assert rows == {(2004, "A", 12, None, ()), (2004, "", 7, None, ()), (2014, None, None, 2.5, ("n",)), (2014, "B", None, None, ("n", "price"))}
+    assert _rows(exports.untyped_values(merged)) == Counter([(2014, "n", "<5"), (2014, "n", "1.5"), (2014, "price", "high")])
