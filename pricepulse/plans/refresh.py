@@ -3,7 +3,7 @@ score the price models, segment, forecast and export.
 
 Staging runs once per refresh and is stored as Parquet partitioned by year;
 every mart then reads that stored table instead of recleaning the raw
-sales. Every output replaces its earlier version whole, so a rerun (after a
+sales. Every output becomes the new version of its table whole, so a rerun (after a
 failure, or on new data) leaves the same tables as a first run.
 """
 
