@@ -30,6 +30,21 @@ def test_exact_duplicates(spark):
     assert exact_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("largest", [True, False])
+def test_exact_duplicates_equal_direct_grouping(spark, largest):
+    # Made-up rows: one text fills a third of the table, others repeat now and then, some rows have no id.
+    rows = [(None if i % 97 == 0 else (i * 7919) % 3001, "hot" if i % 3 == 0 else f"text {i % 700}") for i in range(2000)]
+    copies = {}
+    for doc_id, text in rows:
+        copies.setdefault(text, []).append(doc_id)
+    want = []
+    for doc_id, text in rows:
+        keep = (max if largest else min)((i for i in copies[text] if i is not None), default=None)
+        want.append((doc_id, keep, len(copies[text]), doc_id == keep, hashlib.sha256(text.encode()).hexdigest()))
+    found = exact_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(7), keep_largest=largest)
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want))
+
+
 def test_shards(spark):
     for n in (1, 2, 5, 64, 1000):
         places = permute(np.arange(n), n, 3)
