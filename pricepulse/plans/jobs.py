@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepulse.operators import history, marts, shifts, staging, trends, valuation, views
+from pricepulse.operators import history, market, marts, shifts, staging, trends, valuation, views
 from pricepulse.sources import tables
 
 
@@ -354,3 +354,18 @@ def comparable_valuations(spark, data_dir):
 def county_market_shifts(spark, data_dir):
     """Phases of each county's price trend, with price and growth before and after every shift."""
     return shifts.market_shifts(monthly_by_county(spark, data_dir))
+
+
+def dashboard_cube(spark, data_dir):
+    """Volume, revenue and exact median price for every combination of dashboard filters."""
+    return market.dashboard_cube(valid(spark, data_dir))
+
+
+def revenue_growth_drivers(spark, data_dir):
+    """Each county's yearly change in revenue, split into volume, mix and price effects."""
+    return market.revenue_growth_drivers(valid(spark, data_dir))
+
+
+def risk_return_frontier(spark, data_dir):
+    """Risk and return of each property type in each county, and which of them no other one beats."""
+    return market.risk_return_frontier(valid(spark, data_dir))
