@@ -28,7 +28,8 @@ def _key(source: Column) -> Column:
 
 
 def _order(id_col: str, seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 1)
+    # The size tells rows apart that share an id or have none.
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col("size").cast("long")), 1)
 
 
 def water_fill(sources: DataFrame, total: float, max_epochs: float) -> DataFrame:
@@ -110,7 +111,7 @@ def mix_sources(
     ``docs`` has an id, ``source`` and ``size`` (its words). The mix takes
     ``whole`` copies of a document and then its first ``part`` words:
     ``taken`` words in all. Documents without words take none; rows that
-    repeat an id share one decision; sources missing from ``weights`` are left
+    repeat both id and size share one decision; sources missing from ``weights`` are left
     out. An empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)

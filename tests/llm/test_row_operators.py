@@ -80,6 +80,19 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0), weights, 1.5, 2.0).count() == 0
 
 
+def test_mix_with_repeated_and_missing_ids(spark):
+    # Made-up rows: every id stands for a long and a short document, and 40 rows have no id.
+    rows = [(i // 2, "a", 100 if i % 2 else 3) for i in range(60)] + [(None, "b", 1 + i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    weights = spark.createDataFrame([("a", 1), ("b", 1)], "source string, weight int")
+    for seed in range(3):
+        found = mix_sources(docs, weights, 0.7, 2.0, seed).collect()
+        assert len(found) == len(rows) and all(r["part"] <= r["size"] for r in found)
+        for source in "ab":
+            chosen = [r for r in found if r["source"] == source]
+            assert sum(r["taken"] for r in chosen) == pytest.approx(chosen[0]["target"], abs=1)
+
+
 def test_token_files_round_trip(spark, scratch_dir):
     library = Tokenizer.from_str(default_tokenizer_json())
     texts = ["", None, "plain words, and  more   words.\n \n x", "é漢 naïve — it's", "word " * 4000, " ", "a"]
