@@ -64,3 +64,20 @@ def test_register_versions_report_their_changes(spark, odd):
     merged = updates.apply_updates(tables.read_price_paid(spark, odd), changes)
     assert before == Counter(tuple(r) for r in merged.collect())
     assert stored_jobs.read_register(spark, odd, dt.date(2017, 7, 1)).count() == report[1]["n_rows"]
+
+
+def test_the_register_is_joined_once_for_all_months(spark, tiny, scratch_dir, monkeypatch):
+    """Made-up sales: in three months one is changed, one deleted and one added."""
+    row = (100, dt.date(2017, 1, 5), "D", "N", "F", "TOWN", "DISTRICT", "COUNTY", "A")
+    base = spark.createDataFrame([(i, *row, "A") for i in "abc"], tables.read_price_paid(spark, tiny).schema)
+    received = dt.datetime(2017, 9, 1)
+    changes = spark.createDataFrame([
+        ("a", 200, *row[1:], "C", dt.date(2017, 6, 1), received), ("b", *row, "D", dt.date(2017, 7, 1), received),
+        ("d", *row, "A", dt.date(2017, 8, 1), received),
+    ], base.schema.add("file_month", "date").add("received_at", "timestamp"))
+    joins = []
+    join = type(base).join
+    monkeypatch.setattr(type(base), "join", lambda *args, **kwargs: joins.append(1) or join(*args, **kwargs))
+    report = updates.publish_versions(base, changes, f"{scratch_dir}/register").collect()
+    assert [tuple(r)[1:] for r in report] == [(3, 3, 0), (3, 1, 1), (2, 0, 1), (3, 1, 0)]
+    assert len(joins) == 1
