@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -73,6 +74,17 @@ def test_export_reports_each_mart(spark, tiny, scratch_dir):
     assert again.count() == report["monthly_kpis"].n_rows
 
 
+def test_marts_are_exported_side_by_side(spark, scratch_dir):
+    both_started = threading.Barrier(2, timeout=60)
+
+    def build(rows):
+        both_started.wait()
+        return spark.range(rows)
+
+    report = exports.export_marts(spark, scratch_dir, [("a", lambda: build(3)), ("b", lambda: build(5))]).collect()
+    assert [tuple(r) for r in report] == [("a", "ok", 3), ("b", "ok", 5)]
+
+
 def test_export_marts_covers_dashboard(spark, tiny, scratch_dir):
     report = refresh.export_marts(spark, tiny, out_dir=scratch_dir).collect()
     assert [r.mart_name for r in report] == [name for name, _ in refresh.dashboard_marts(spark)]
