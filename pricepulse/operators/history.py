@@ -18,10 +18,13 @@ from pricepulse.sources.updates import distinct_deliveries, match_key
 
 def distinct_sales(staged: DataFrame) -> DataFrame:
     """One row per distinct registration with ``n_copies``, the rows it stands
-    for, and ``n_versions``, the differing registrations that share its id."""
-    sales = staged.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
-    versions = sales.groupBy(F.col("transaction_id").alias("_id")).agg(F.count(F.lit(1)).alias("n_versions"))
-    return sales.join(versions, F.col("transaction_id").eqNullSafe(F.col("_id"))).drop("_id")
+    for, and ``n_versions``, the differing registrations that share its id.
+
+    Sales are dealt by id, which brings copies together as well as versions, so
+    they move between partitions only once.
+    """
+    sales = staged.repartition("transaction_id").groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    return sales.withColumn("n_versions", F.count(F.lit(1)).over(Window.partitionBy("transaction_id")))
 
 
 def record_history(base: DataFrame, updates: DataFrame) -> DataFrame:

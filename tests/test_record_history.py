@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from pricepulse.operators import marts, staging
+from pricepulse.operators import history, marts, staging
 from pricepulse.plans import jobs
+from pricepulse.schema import RAW_COLUMNS
 from pricepulse.sources import tables
 from pricepulse.sources.updates import apply_updates
 
@@ -33,3 +34,13 @@ def test_revisions_equal_each_partial_snapshot(spark, tiny):
         assert sorted(got.select(*columns).collect()) == sorted(want.collect())
     assert {r[0] for r in got.select("completeness").collect()} == {1.0}
     found.unpersist()
+
+
+def test_distinct_sales_move_once(spark):
+    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    rows = [("a", "1"), ("a", "1"), ("a", "2"), ("b", None), ("b", None), (None, "3"), (None, "4")]
+    found = history.distinct_sales(spark.createDataFrame([(*r, *[None] * (len(RAW_COLUMNS) - 2)) for r in rows], schema))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    counted = {(*r[:2], r["n_copies"], r["n_versions"]) for r in found.collect()}
+    assert counted == {("a", "1", 2, 2), ("a", "2", 1, 2), ("b", None, 2, 1), (None, "3", 1, 2), (None, "4", 1, 2)}
