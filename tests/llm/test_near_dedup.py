@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from pricepulse.llm import near_dedup
@@ -65,3 +67,16 @@ def test_groups_equal_all_pairs(spark, monkeypatch, small, block):
 
 def test_empty_table(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_hashing_many_texts_takes_little_memory():
+    texts = pa.array([" ".join(f"w{k * i % 997}" for k in range(700)) for i in range(1_000)])
+    tracemalloc.start()
+    hashes, bounds = near_dedup.distinct_shingles(texts, 5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50e6  # for 3 MB of texts
+    for i in (0, 1, 500, 999):
+        alone, _ = near_dedup.distinct_shingles(texts.slice(i, 1), 5)
+        assert hashes[bounds[i] : bounds[i + 1]].tolist() == alone.tolist()
+        assert len(alone) == len(shingle_set(texts[i].as_py()))
