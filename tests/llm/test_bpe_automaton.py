@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,27 @@ def test_equals_the_library_on_random_merges():
             assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_of_any_characters_equal_the_library():
+    tokenizer_json = default_tokenizer_json()
+    library = Tokenizer.from_str(tokenizer_json)
+    rng = random.Random(11)
+    kinds = ["abcéßñ", "019½²", ".,;!?$%-_", "'", "\n\t\x0b\x1c\x85\xa0", "".join(map(chr, range(0x20, 0x560))), " "]
+    texts = ["".join(rng.choice(rng.choice(kinds)) for _ in range(rng.randint(0, 30))) for _ in range(5_000)]
+    ids, counts = AutomatonEncoder(compile_automaton(tokenizer_json), tokenizer_json).encode(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_memory_does_not_grow_with_the_words_looked_up_at_once():
+    automaton = compile_automaton(default_tokenizer_json())
+    word = np.frombuffer(b" passage", np.uint8)
+    tracemalloc.start()
+    automaton.words(np.tile(word, 250_000), np.full(250_000, len(word)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50e6  # for 2 MB of words
+
+
 def test_encodes_and_decodes_whole_texts(spark):
     tokenizer_json = default_tokenizer_json()
     library = Tokenizer.from_str(tokenizer_json)
